@@ -61,34 +61,42 @@ def _by_table(values: dict[str, F.Column]) -> F.Column:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Typed wide rows for deduplicated source records, with ``reason`` for those set aside."""
+    """Typed wide rows for deduplicated source records, with ``reason`` for those set aside.
+
+    Two projections: typed values first, then the error flags, which read the
+    typed columns instead of repeating their expressions.
+    """
     j = F.from_json("value", RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     parsed = (records.withColumn("table_name", F.substring_index("topic", ".", -1))
               .withColumn("j", j))
-    typed, errors = [], []
+    typed = []
     for name, col in UNION_COLUMNS.items():
-        value, err = parse_wire_value(F.col("j").getField(name), col)
+        value, _ = parse_wire_value(F.col("j").getField(name), col)
         own = F.col("table_name").isin(*COLUMN_OWNERS[name])
         typed.append(F.when(own, value).cast(col.spark_type).alias(name))
-        errors.append(F.when(own, err))
-    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
-    reason = F.when(not_json, F.lit("not_json")).when(
-        F.coalesce(*errors).isNotNull(), F.lit("bad_value"))
     ts_ms = F.col("j.__source_ts_ms")
     source_ts = F.when(ts_ms.rlike(INTEGER_RE),
                        F.timestamp_add("MILLISECOND", ts_ms.try_cast("bigint"), epoch_ntz()))
-    decoded = parsed.select(
-        "topic", "partition", "offset", "ingested_at", "table_name",
+    step1 = parsed.select(
+        "topic", "partition", "offset", "ingested_at", "table_name", "value", "j",
         F.coalesce(F.col("j.__op"), F.lit("r")).alias("op"),
         source_ts.alias("source_ts"),
-        (F.col("j.__deleted") == "true").alias("deleted"),
-        reason.alias("reason"), "value", *typed)
+        (F.col("j.__deleted") == "true").alias("deleted"), *typed)
+    bad = F.lit(False)
+    for name in UNION_COLUMNS:
+        raw = F.col("j").getField(name)
+        bad = bad | (F.col("table_name").isin(*COLUMN_OWNERS[name]) & raw.isNotNull()
+                     & F.col(name).isNull())
+    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
+    reason = F.when(not_json, F.lit("not_json")).when(bad, F.lit("bad_value"))
     row_id = _by_table({t.name: F.col(t.serial) for t in SOURCE_TABLES})
     bkey = _by_table({t.name: (F.col(t.change_key) if t.change_key else F.lit(None).cast("string"))
                       for t in SOURCE_TABLES})
-    return (decoded.withColumn("row_id", row_id.cast("bigint"))
-            .withColumn("business_key", bkey.cast("string"))
-            .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    step2 = step1.withColumn("reason", reason)
+    return (step2.select(
+        *[c for c in step2.columns if c not in ("j", "value")],
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        row_id.cast("bigint").alias("row_id"), bkey.cast("string").alias("business_key")))
 
 
 def change_events(staged: DataFrame) -> DataFrame:

@@ -21,19 +21,31 @@ def _required(table: SourceTable, name: str) -> bool:
 
 
 def conform_extract(raw: DataFrame, table: SourceTable) -> DataFrame:
-    """Typed columns plus ``rejects``: the failing fields of each line (empty when accepted)."""
-    typed_cols, failures = [], []
+    """Typed columns plus ``rejects``: the failing fields of each line (empty when accepted).
+
+    Typed values are projected first; the checks then compare each raw field
+    with its typed column, so no parse expression is written twice.
+    """
+    raw_struct = F.struct(*[F.col(c.name).cast("string").alias(c.name) for c in table.columns])
+    typed_cols = [parse_extract_value(F.col(c.name).cast("string"), c)[0].cast(c.spark_type)
+                  .alias(c.name) for c in table.columns]
+    step1 = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
+                       raw_struct.alias("_raw"), *typed_cols)
+    failures = []
     for c in table.columns:
-        raw_c = F.col(c.name).cast("string")
-        typed, err = parse_extract_value(raw_c, c)
+        raw_c = F.col("_raw").getField(c.name)
+        present = blank_to_null(raw_c).isNotNull()
+        if c.kind == "text":
+            err = (F.when(F.length(raw_c) > c.width, F.lit("too_long")) if c.width
+                   else F.lit(None).cast("string"))
+        else:
+            err = F.when(present & F.col(c.name).isNull(), F.lit("bad_type"))
         if _required(table, c.name):
-            err = F.when(blank_to_null(raw_c).isNull(), F.lit(NULL_REQUIRED)).otherwise(err)
-        typed_cols.append(typed.cast(c.spark_type).alias(c.name))
+            err = F.when(~present, F.lit(NULL_REQUIRED)).otherwise(err)
         failures.append(F.when(err.isNotNull(), F.struct(
             F.lit(c.name).alias("column_name"), err.alias("reason"), raw_c.alias("value"))))
     rejects = F.filter(F.array(*failures), lambda x: x.isNotNull())
-    return raw.select(F.col("line_no").cast("bigint").alias("line_no"), *typed_cols,
-                      rejects.alias("rejects"))
+    return step1.select("line_no", *[c.name for c in table.columns], rejects.alias("rejects"))
 
 
 def accepted_lines(conformed: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ class VaultStore:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.db = "vault_" + hashlib.md5(self.root.encode()).hexdigest()[:10]
+        self._commit_rows = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/catalog'")
 
     # ------------------------------------------------------------ commit log
@@ -52,27 +53,28 @@ class VaultStore:
     def _commit_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+    def _log(self) -> list[tuple]:
+        """The commit log, read once per store object and kept in step with its own commits."""
+        if self._commit_rows is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
+                self._commit_rows = [(r["tbl"], r["batch_id"], list(r["buckets"] or [])) for r in rows]
+            except Exception:
+                self._commit_rows = []
+        return self._commit_rows
 
     def committed(self, tbl: str, batch_id: int) -> bool:
-        c = self.commits().filter((F.col("tbl") == tbl) & (F.col("batch_id") == batch_id))
-        return len(c.limit(1).collect()) > 0
+        return any(t == tbl and b == batch_id for t, b, _ in self._log())
 
     def last_batch(self, tbl: str | None = None) -> int | None:
-        c = self.commits()
-        if tbl is not None:
-            c = c.filter(F.col("tbl") == tbl)
-        row = c.agg(F.max("batch_id")).first()
-        return None if row is None else row[0]
+        ids = [b for t, b, _ in self._log() if tbl is None or t == tbl]
+        return max(ids) if ids else None
 
     def _commit(self, tbl: str, batch_id: int, buckets, rows: int | None) -> None:
         df = self.spark.createDataFrame([(tbl, int(batch_id), buckets, rows)], COMMIT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self._commit_path)
-        log.info("committed %s batch %s (%s rows)", tbl, batch_id, rows)
+        self._log().append((tbl, int(batch_id), list(buckets or [])))
+        log.info("committed %s batch %s", tbl, batch_id)
 
     # ------------------------------------------------------- hubs and links
     def table_name(self, tbl: str) -> str:
@@ -105,48 +107,54 @@ class VaultStore:
         """Closed versions of every committed batch plus the latest current rows per bucket."""
         spec = SPECS_BY_NAME[tbl]
         schema = satellite_schema(spec)
-        c = self.commits().filter(F.col("tbl") == tbl)
-        latest = (c.select("batch_id", F.explode("buckets").alias("bucket"))
-                  .groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect())
-        if not latest:
+        entries = [(b, bk) for t, b, bk in self._log() if t == tbl]
+        if not entries:
             return self.spark.createDataFrame([], schema)
+        latest = {}
+        for b, bks in entries:
+            for k in bks:
+                latest[k] = max(b, latest.get(k, b))
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("state", T.StringType()),
                                              T.StructField("bucket", T.IntegerType())])
         df = self.spark.read.schema(full).parquet(self._sat_path(tbl))
-        pairs = [f"{r['bucket']}:{r['batch_id']}" for r in latest]
-        is_current = (F.col("state") == "current") & F.concat_ws(
+        pairs = [f"{k}:{b}" for k, b in latest.items()]
+        cond = (F.col("state") == "current") & F.concat_ws(
             ":", F.col("bucket"), F.col("batch_id")).isin(pairs)
-        if current_only:
-            cond = is_current
-        else:
-            last = max(r["batch_id"] for r in latest)
-            committed = [r[0] for r in c.select("batch_id").distinct().collect()]
-            cond = is_current | ((F.col("state") == "closed") & F.col("batch_id").isin(committed)
-                                 & (F.col("batch_id") <= last))
+        if not current_only:
+            cond = cond | ((F.col("state") == "closed")
+                           & F.col("batch_id").isin(sorted({b for b, _ in entries})))
         return df.filter(cond).select(*schema.names)
 
     def write_satellite(self, tbl: str, closed: DataFrame, current_new: DataFrame,
                         batch_id: int, bucket_expr) -> None:
-        """One write of the batch's closed versions and the touched buckets' current rows."""
+        """One write of the batch's closed versions and the touched buckets' current rows.
+
+        A bucket is touched when the batch gives one of its keys a new current
+        row; the bucket's other current rows are carried into the new batch
+        folder. Which buckets were written is read back from the folder's
+        partition listing, so the batch is computed once.
+        """
         spec: SatelliteSpec = SPECS_BY_NAME[tbl]
         keys = list(spec.key_columns)
         current_new = current_new.withColumn("bucket", bucket_expr)
-        touched = sorted(r[0] for r in current_new.select("bucket").distinct().collect())
         parts = [closed.withColumn("bucket", bucket_expr).withColumn("state", F.lit("closed")),
                  current_new.withColumn("state", F.lit("current"))]
-        prior = self.read_satellite(tbl, current_only=True)
-        if touched:
-            kept = (prior.withColumn("bucket", bucket_expr).filter(F.col("bucket").isin(touched))
+        if self.last_batch(tbl) is not None:
+            touched = current_new.select("bucket").distinct()
+            kept = (self.read_satellite(tbl, current_only=True).withColumn("bucket", bucket_expr)
+                    .join(touched, "bucket", "left_semi")
                     .join(current_new.select(*keys), keys, "left_anti")
                     .withColumn("state", F.lit("current")))
             parts.append(kept)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        (out.write.mode("overwrite").partitionBy("state", "bucket")
-         .parquet(f"{self._sat_path(tbl)}/batch_id={batch_id}"))
-        self._commit(tbl, batch_id, touched, None)
+        path = f"{self._sat_path(tbl)}/batch_id={batch_id}"
+        out.write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
+        written = (self.spark.read.parquet(path).filter(F.col("state") == "current")
+                   .select("bucket").distinct().collect())
+        self._commit(tbl, batch_id, sorted(r[0] for r in written), None)
 
     # ------------------------------------------------------------- reading
     def read(self, tbl: str) -> DataFrame:

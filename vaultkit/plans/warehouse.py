@@ -105,6 +105,7 @@ class Warehouse:
                     continue
                 prior = (store.read_satellite(spec.name, current_only=True)
                          if store.last_batch(spec.name) is not None else None)
+                # stored current rows feed the merge and are carried by the write
                 closed, current = satellite_rows(events, spec, prior, batch_time, store.buckets)
                 store.write_satellite(spec.name, closed, current, batch_id,
                                       bucket_of(list(spec.key_columns), store.buckets))

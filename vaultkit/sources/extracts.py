@@ -17,7 +17,7 @@ from vaultkit.model import SourceTable
 CHANGE_LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("msg_key", T.StringType()),
-    T.StructField("value", T.StringType()), T.StructField("ingested_at", T.TimestampType())])
+    T.StructField("value", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType())])
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
