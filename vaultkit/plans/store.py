@@ -152,7 +152,8 @@ class VaultStore:
             out = out.unionByName(p)
         path = f"{self._sat_path(tbl)}/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
-        written = (self.spark.read.parquet(path).filter(F.col("state") == "current")
+        written = (self.spark.read.schema("hash_diff string, state string, bucket int").parquet(path)
+                   .filter(F.col("state") == "current")
                    .select("bucket").distinct().collect())
         self._commit(tbl, batch_id, sorted(r[0] for r in written), None)
 

@@ -18,6 +18,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultkit.model import EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NAME, SourceTable
 from vaultkit.operators import changes as ch
@@ -25,7 +26,11 @@ from vaultkit.operators.events import entity_events
 from vaultkit.operators.ingest import ingest
 from vaultkit.operators.vault import bucket_of, hub_rows, link_rows, satellite_rows
 from vaultkit.plans.store import VaultStore
-from vaultkit.sources.extracts import read_change_log, read_extract
+from vaultkit.sources.extracts import CHANGE_LOG_SCHEMA, read_change_log, read_extract
+
+
+def read_change_log_schema():
+    return CHANGE_LOG_SCHEMA
 
 log = logging.getLogger("vaultkit")
 
@@ -60,8 +65,9 @@ class Warehouse:
         return counts
 
     def source_rows(self, table: str | SourceTable) -> DataFrame:
-        name = table if isinstance(table, str) else table.name
-        return self.spark.read.parquet(self.source_path(name))
+        t = TABLES_BY_NAME[table] if isinstance(table, str) else table
+        schema = T.StructType([T.StructField("line_no", T.LongType()), *t.schema.fields])
+        return self.spark.read.schema(schema).parquet(self.source_path(t.name))
 
     # ----------------------------------------------------------- change log
     def changes_path(self, batch_id: int) -> str:
@@ -70,11 +76,21 @@ class Warehouse:
     def stage_changes(self, log_records: DataFrame, batch_id: int) -> DataFrame:
         """Decode a slice of the change log once, for every table it feeds; returns it as stored."""
         staged = ch.decode_records(ch.source_records(log_records))
+        self._staged_schema = staged.schema
         staged.write.mode("overwrite").partitionBy("table_name").parquet(self.changes_path(batch_id))
-        return self.spark.read.parquet(self.changes_path(batch_id))
+        return self._read_staged(self.changes_path(batch_id))
+
+    def _read_staged(self, path: str) -> DataFrame:
+        schema = getattr(self, "_staged_schema", None)
+        if schema is None:
+            empty = self.spark.createDataFrame([], read_change_log_schema())
+            schema = self._staged_schema = ch.decode_records(ch.source_records(empty)).schema
+        cols = [f.name for f in schema.fields]
+        return self.spark.read.schema(schema).parquet(path).select(*cols)
 
     def staged_changes(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/changes")
+        """Every staged batch of the change log."""
+        return self._read_staged(f"{self.root}/changes")
 
     # ---------------------------------------------------------------- vault
     def apply_batch(self, batch_id: int, staged: DataFrame | None, with_snapshot: bool,
