@@ -43,7 +43,8 @@ def conform_extract(raw: DataFrame, table: SourceTable) -> DataFrame:
         if _required(table, c.name):
             err = F.when(~present, F.lit(NULL_REQUIRED)).otherwise(err)
         failures.append(F.when(err.isNotNull(), F.struct(
-            F.lit(c.name).alias("column_name"), err.alias("reason"), raw_c.alias("value"))))
+            F.lit(c.name).alias("column_name"), err.alias("reason"),
+            blank_to_null(raw_c).alias("value"))))
     rejects = F.filter(F.array(*failures), lambda x: x.isNotNull())
     return step1.select("line_no", *[c.name for c in table.columns], rejects.alias("rejects"))
 

@@ -215,7 +215,7 @@ def incremental_vault_batch(spark: SparkSession, data_dir: str,
     wh = Warehouse(spark, new_work_root(spark, "incremental"))
     wh.load_extracts(data_dir)
     log_df = read_change_log(spark, data_dir)
-    arrived = F.col("ingested_at") < F.lit(cut).cast("timestamp")
+    arrived = F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz")
     wh.apply_batch(0, wh.stage_changes(log_df.filter(arrived), 0), with_snapshot=True)
     wh.apply_batch(1, wh.stage_changes(log_df.filter(~arrived), 1), with_snapshot=False)
     spec = next(s for s in SATELLITES if s.name == "sat_order_details")
