@@ -63,3 +63,22 @@ def test_matches_brute_force_for_any_slicing(spark, raw, width):
     for i, (k, h, hours) in enumerate(raw):
         events.append((k, i + 1, (i + 1) // width, h, T0 + dt.timedelta(hours=hours)))
     assert run(spark, events) == brute_force(events)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "hot"]), st.sampled_from("XYZ")), min_size=1,
+                max_size=40), st.integers(1, 4))
+def test_sliced_neighbours_match_plain_order(spark, raw, width):
+    from vaultkit.operators.history import neighbours
+    rows = [(k, Decimal(i + 1), (i + 1) // width, h, T0 + dt.timedelta(hours=i))
+            for i, (k, h) in enumerate(raw)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r["k"], int(r["ev_ord"]), r["prev_hash_diff"], r["next_source_ts"], r["has_next"])
+                 for r in neighbours(df, ["k"], ("hash_diff",), ("source_ts",)).collect())
+    exp = []
+    for k in {r[0] for r in rows}:
+        seq = [r for r in rows if r[0] == k]
+        for i, r in enumerate(seq):
+            exp.append((k, int(r[1]), seq[i - 1][3] if i else None,
+                        seq[i + 1][4] if i + 1 < len(seq) else None, i + 1 < len(seq)))
+    assert got == sorted(exp)

@@ -1,16 +1,17 @@
 """Invariant checks of a built vault.
 
 Hubs and links: no key stored twice. Satellites: exactly one current row per
-key, each version ending where the next (by seq) begins, no version ending
-before it starts, and no version repeating the previous version's hash.
+key, each version ending where the next begins (in log order), no version
+ending before it starts, and no version repeating the previous version's hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.model import HUBS, LINKS, SATELLITES
+from vaultkit.operators.history import neighbours
 
 
 def _row(tbl: str, check: str, violations: F.Column, df: DataFrame) -> DataFrame:
@@ -34,16 +35,13 @@ def audit_vault(tables: dict[str, DataFrame]) -> DataFrame:
         cur = (sat.groupBy(*keys).agg(F.count_if(F.col("is_current") == 1).alias("n"))
                .filter(F.col("n") != 1))
         out.append(_row(s.name, "current_count", F.count(F.lit(1)), cur))
-        # Versions of one key are few; this audit window is per key by design.
-        w = Window.partitionBy(*keys).orderBy("seq", "load_dts")
-        seqd = (sat.withColumn("_next_start", F.lead("load_dts").over(w))
-                .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
-                .withColumn("_prev_hash", F.lag("hash_diff").over(w)))
-        gap = F.count_if(F.col("_has_next") & ~F.col("load_end_dts").eqNullSafe(F.col("_next_start")))
+        # neighbours in history order, sliced so that no task holds a whole key
+        seqd = neighbours(sat, keys, prev_cols=("hash_diff",), next_cols=("load_dts",))
+        gap = F.count_if(F.col("has_next") & ~F.col("load_end_dts").eqNullSafe(F.col("next_load_dts")))
         out.append(_row(s.name, "gap", gap, seqd))
         neg = F.count_if(F.col("load_end_dts") < F.col("load_dts"))
         out.append(_row(s.name, "negative_interval", neg, sat))
-        rep = F.count_if(F.col("_prev_hash") == F.col("hash_diff"))
+        rep = F.count_if(F.col("prev_hash_diff") == F.col("hash_diff"))
         out.append(_row(s.name, "repeated_hash", rep, seqd))
     res = out[0]
     for r in out[1:]:

@@ -78,3 +78,43 @@ def type2_versions(events: DataFrame, keys, hash_col="hash_diff", ts_col="source
     """Change detection followed by interval closing."""
     return version_intervals(change_points(events, keys, hash_col, ord_col, chunk_col),
                              keys, ts_col, ord_col, chunk_col)
+
+
+def neighbours(df: DataFrame, keys, prev_cols=(), next_cols=(), ord_col="ev_ord",
+               chunk_col="ev_chunk") -> DataFrame:
+    """Each row with its key's previous values (``prev_<c>``) and next values (``next_<c>``).
+
+    Sliced like the history itself: a window per (key, slice), with the values
+    at slice boundaries carried over by a per-slice summary windowed by key.
+    ``has_next`` tells whether a following row exists.
+    """
+    w = _w(keys, chunk_col, ord_col)
+    local = df
+    for c in prev_cols:
+        local = local.withColumn(f"_p_{c}", F.lag(c).over(w))
+    for c in next_cols:
+        local = local.withColumn(f"_n_{c}", F.lead(c).over(w))
+    local = (local.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    aggs = [F.max(F.when(F.col("_is_last"), F.col(c))).alias(f"_last_{c}") for c in prev_cols]
+    aggs += [F.max(F.when(F.col("_rn") == 1, F.col(c))).alias(f"_first_{c}") for c in next_cols]
+    per_chunk = local.groupBy(*keys, chunk_col).agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    wk = Window.partitionBy(*keys).orderBy(chunk_col)
+    carry = per_chunk.select(
+        *keys, chunk_col,
+        *[F.lag(f"_last_{c}").over(wk).alias(f"_cp_{c}") for c in prev_cols],
+        *[F.lead(f"_first_{c}").over(wk).alias(f"_cn_{c}") for c in next_cols],
+        F.lead(F.lit(1)).over(wk).isNotNull().alias("_next_chunk"))
+    out = local.join(carry, [*keys, chunk_col], "left")
+    for c in prev_cols:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_cp_{c}"))
+                             .otherwise(F.col(f"_p_{c}")))
+    for c in next_cols:
+        out = out.withColumn(f"next_{c}", F.when(F.col("_is_last"), F.col(f"_cn_{c}"))
+                             .otherwise(F.col(f"_n_{c}")))
+    out = out.withColumn("has_next", F.when(F.col("_is_last"), F.col("_next_chunk"))
+                         .otherwise(F.lit(True)))
+    drop = ["_rn", "_is_last", "_next_chunk", *[f"_p_{c}" for c in prev_cols],
+            *[f"_n_{c}" for c in next_cols], *[f"_cp_{c}" for c in prev_cols],
+            *[f"_cn_{c}" for c in next_cols]]
+    return out.drop(*drop)

@@ -72,13 +72,14 @@ def satellite_schema(spec: SatelliteSpec) -> T.StructType:
                T.StructField("hash_diff", T.StringType()),
                T.StructField("record_source", T.StringType()),
                T.StructField("created_at", T.TimestampNTZType()),
-               T.StructField("ev_ord", T.DecimalType(38, 0))]
+               T.StructField("ev_ord", T.DecimalType(38, 0)),
+               T.StructField("ev_chunk", T.LongType())]
     return T.StructType(fields)
 
 
 def satellite_columns(spec: SatelliteSpec) -> list[str]:
     """Published satellite columns (internal ordering columns left out)."""
-    return [f.name for f in satellite_schema(spec).fields if f.name != "ev_ord"]
+    return [f.name for f in satellite_schema(spec).fields if f.name not in ("ev_ord", "ev_chunk")]
 
 
 def satellite_events(events: DataFrame, spec: SatelliteSpec) -> DataFrame:
@@ -104,8 +105,8 @@ def bucket_of(keys, buckets: int) -> F.Column:
 
 
 def satellite_rows(events: DataFrame, spec: SatelliteSpec, stored_current: DataFrame | None,
-                   batch_time, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """(versions closed or created by the batch, current rows of the touched keys).
+                   batch_time) -> DataFrame:
+    """Versions the batch closes or creates (``is_current`` tells which).
 
     Stored current rows of touched keys seed the history, so the batch continues
     each key's sequence: an event equal to the current version adds nothing, a
@@ -119,11 +120,13 @@ def satellite_rows(events: DataFrame, spec: SatelliteSpec, stored_current: DataF
         ev = (ev.join(stored_ord, keys, "left")
               .filter(F.col("_stored_ord").isNull() | (F.col("ev_ord") > F.col("_stored_ord")))
               .drop("_stored_ord"))
-    ev = ev.withColumn("_stored", F.lit(False))
+    ev = ev.withColumn("_stored", F.lit(False)).withColumn("_slice", F.col("ev_chunk"))
     if stored_current is not None:
         touched = ev.select(*keys).distinct()
         seed = (stored_current.join(touched, keys, "left_semi")
-                .select(*[c for c in ev.columns if c not in ("source_ts", "ev_chunk", "_stored")],
+                .select(*[c for c in ev.columns
+                          if c not in ("source_ts", "ev_chunk", "_stored", "_slice")],
+                        F.col("ev_chunk").alias("_slice"),
                         F.col("load_dts").alias("source_ts"),
                         F.lit(STORED_CHUNK).cast("bigint").alias("ev_chunk"),
                         F.lit(True).alias("_stored"),
@@ -139,13 +142,13 @@ def satellite_rows(events: DataFrame, spec: SatelliteSpec, stored_current: DataF
     versions = type2_versions(ev, keys)
     id_col = F.coalesce(F.col("_stored_id"), stable_id(*[F.col(k) for k in keys], F.col("ev_ord")))
     created = F.coalesce(F.col("_stored_created"), F.lit(batch_time).cast("timestamp_ntz"))
+    # the scan orders a stored row before its key's new events; it keeps its own slice
     out = (versions
+           .withColumn("ev_chunk", F.col("_slice"))
            .withColumn(spec.id_column, id_col)
            .withColumn("record_source", F.lit(record_source(spec.source)))
            .withColumn("created_at", created)
            # a stored row that stays current is unchanged and is not rewritten
            .filter(~(F.col("_stored") & (F.col("is_current") == 1)))
            .select(*[f.name for f in satellite_schema(spec).fields]))
-    closed = out.filter(F.col("is_current") == 0)
-    current = out.filter(F.col("is_current") == 1)
-    return closed, current
+    return out

@@ -46,6 +46,7 @@ class VaultStore:
         self.buckets = buckets
         self.db = "vault_" + hashlib.md5(self.root.encode()).hexdigest()[:10]
         self._commit_rows = None
+        self._pending = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/catalog'")
 
     # ------------------------------------------------------------ commit log
@@ -71,10 +72,22 @@ class VaultStore:
         return max(ids) if ids else None
 
     def _commit(self, tbl: str, batch_id: int, buckets, rows: int | None) -> None:
-        df = self.spark.createDataFrame([(tbl, int(batch_id), buckets, rows)], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._commit_path)
+        """Record a table's batch; the log file is written once per batch by ``flush_commits``.
+
+        A batch whose commits never reach the file is simply recomputed: its
+        satellite folders are overwritten and hub or link keys already appended
+        are not appended again.
+        """
         self._log().append((tbl, int(batch_id), list(buckets or [])))
-        log.info("committed %s batch %s", tbl, batch_id)
+        self._pending.append((tbl, int(batch_id), buckets, rows))
+
+    def flush_commits(self) -> None:
+        if not self._pending:
+            return
+        df = self.spark.createDataFrame(self._pending, COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self._commit_path)
+        log.info("committed %s table batches", len(self._pending))
+        self._pending = []
 
     # ------------------------------------------------------- hubs and links
     def table_name(self, tbl: str) -> str:
@@ -126,30 +139,26 @@ class VaultStore:
                            & F.col("batch_id").isin(sorted({b for b, _ in entries})))
         return df.filter(cond).select(*schema.names)
 
-    def write_satellite(self, tbl: str, closed: DataFrame, current_new: DataFrame,
-                        batch_id: int, bucket_expr) -> None:
-        """One write of the batch's closed versions and the touched buckets' current rows.
+    def write_satellite(self, tbl: str, rows: DataFrame, batch_id: int, bucket_expr) -> None:
+        """One write of the batch's closed and new current versions plus the touched buckets' other current rows.
 
         A bucket is touched when the batch gives one of its keys a new current
         row; the bucket's other current rows are carried into the new batch
         folder. Which buckets were written is read back from the folder's
-        partition listing, so the batch is computed once.
+        partition listing.
         """
         spec: SatelliteSpec = SPECS_BY_NAME[tbl]
         keys = list(spec.key_columns)
-        current_new = current_new.withColumn("bucket", bucket_expr)
-        parts = [closed.withColumn("bucket", bucket_expr).withColumn("state", F.lit("closed")),
-                 current_new.withColumn("state", F.lit("current"))]
+        rows = rows.withColumn("bucket", bucket_expr).withColumn(
+            "state", F.when(F.col("is_current") == 1, F.lit("current")).otherwise(F.lit("closed")))
+        out = rows
         if self.last_batch(tbl) is not None:
-            touched = current_new.select("bucket").distinct()
+            new_current = rows.filter(F.col("state") == "current")
             kept = (self.read_satellite(tbl, current_only=True).withColumn("bucket", bucket_expr)
-                    .join(touched, "bucket", "left_semi")
-                    .join(current_new.select(*keys), keys, "left_anti")
+                    .join(new_current.select("bucket").distinct(), "bucket", "left_semi")
+                    .join(new_current.select(*keys), keys, "left_anti")
                     .withColumn("state", F.lit("current")))
-            parts.append(kept)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = rows.unionByName(kept)
         path = f"{self._sat_path(tbl)}/batch_id={batch_id}"
         out.write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
         written = (self.spark.read.schema("hash_diff string, state string, bucket int").parquet(path)

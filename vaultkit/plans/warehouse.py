@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,11 +122,17 @@ class Warehouse:
                     continue
                 prior = (store.read_satellite(spec.name, current_only=True)
                          if store.last_batch(spec.name) is not None else None)
-                # stored current rows feed the merge and are carried by the write
-                closed, current = satellite_rows(events, spec, prior, batch_time, store.buckets)
-                store.write_satellite(spec.name, closed, current, batch_id,
-                                      bucket_of(list(spec.key_columns), store.buckets))
+                # The batch's versions feed both the write and the choice of buckets
+                # to carry over, so they are computed once and kept (spilling to disk).
+                rows = satellite_rows(events, spec, prior, batch_time).persist(
+                    StorageLevel.MEMORY_AND_DISK)
+                try:
+                    store.write_satellite(spec.name, rows, batch_id,
+                                          bucket_of(list(spec.key_columns), store.buckets))
+                finally:
+                    rows.unpersist()
             log.info("vault batch %s applied for %s", batch_id, t.name)
+        store.flush_commits()
 
     def build(self, data_dir: str, batch_time=None) -> None:
         """Full build: extracts as snapshot plus the whole change log, as batch 0."""

@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Constraint inference costs seconds per plan over the wide parsed rows (dozens of
+    # derived columns) and adds nothing here: every join key that can be NULL is
+    # filtered explicitly before its join.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
