@@ -252,3 +252,67 @@ def purchases(v):
         out.append((d, p, sup, name, cat, sup, Decimal(sum(qty)).quantize(CENT) if qty else None,
                     sum(amt).quantize(CENT) if amt else None, avg))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _half_up(num, den):
+    if den in (None, 0) or num is None:
+        return None
+    return (Decimal(num) / Decimal(den)).quantize(CENT, rounding=ROUND_HALF_UP)
+
+
+def delivery(v):
+    """warehouse_delivery from brute-force current versions."""
+    spec = {s.name: s for s in SATELLITES}
+    cur = lambda name: {r[0]: dict(zip(spec[name].attributes, r[3])) for r in v[name] if r[6] == 1}
+    ships, whs, orders = cur("sat_shipment_details"), cur("sat_warehouse_details"), cur("sat_order_details")
+    hubw = {k for k, _ in v["hub_warehouse"]}
+    groups = defaultdict(list)
+    for s_key, w_key, _ in v["lnk_shipment_warehouse"]:
+        s = ships.get(s_key)
+        if s is None or s["dispatched_date"] is None or w_key not in hubw:
+            continue
+        name = whs.get(w_key, {}).get("warehouse_name")
+        groups[(s["dispatched_date"], w_key, name)].append((s, orders.get(s["order_external_id"])))
+    out = []
+    for (d, w, name), rows in groups.items():
+        order_keys = {s["order_external_id"] for s, _ in rows if s["order_external_id"] is not None}
+        users = {o["user_external_id"] for _, o in rows if o and o["user_external_id"] is not None}
+        vols = [s["volume_cubic_cm"] for s, _ in rows if s["volume_cubic_cm"] is not None]
+        late = sum(1 for s, _ in rows if s["actual_delivery_date"] and s["estimated_delivery_date"]
+                   and s["actual_delivery_date"] > s["estimated_delivery_date"])
+        mins = [(d - o["order_date"]).days * 1440 for _, o in rows if o and o["order_date"] is not None]
+        avg = _half_up(sum(mins), len(mins)) if mins else None
+        if avg is not None and sum(mins) < 0:
+            avg = -_half_up(-sum(mins), len(mins))
+        out.append((d, w, name, len(order_keys), sum(vols) if vols else None, late, len(users), avg))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def foreign_key_rows(snapshot_by_table, decoded):
+    """(fk_name, child_row_id, missing_key) for references that match no parent key."""
+    from vaultkit.model import FOREIGN_KEYS
+    live = [d for d in decoded if d["_op"] != "d"]
+    out = set()
+    for fk in FOREIGN_KEYS:
+        pt = TABLES_BY_NAME[fk.parent]
+        parents = {r[pt.business_key] for r in snapshot_by_table.get(fk.parent, [])}
+        parents |= {d[pt.business_key] for d in live if d["_table"] == fk.parent}
+        ct = TABLES_BY_NAME[fk.child]
+        kids = [(r[ct.serial], r[fk.child_column]) for r in snapshot_by_table.get(fk.child, [])]
+        kids += [(d[ct.serial], d[fk.child_column]) for d in live if d["_table"] == fk.child]
+        for rid, key in kids:
+            if key is not None and key not in parents:
+                out.add((fk.name, rid, key))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def mirror(snapshot_rows, decoded, table="orders"):
+    t = TABLES_BY_NAME[table]
+    state = {r[t.serial]: (r, "r") for r in sorted(snapshot_rows, key=lambda r: r["line_no"])}
+    for d in sorted((d for d in decoded if d["_table"] == table),
+                    key=lambda d: (d["_partition"], d["_offset"])):
+        if d[t.serial] is None:
+            continue
+        state[d[t.serial]] = (d, d["_op"])
+    return sorted((tuple(r[c.name] for c in t.columns) for r, op in state.values() if op != "d"),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -81,3 +81,34 @@ def test_purchase_mart(built):
     got = sorted((tuple(r) for r in jobs._purchases(wh).select(*marts.PURCHASE_COLUMNS).collect()),
                  key=_key)
     assert got == bf.purchases(ref)
+
+
+def test_delivery_mart(built):
+    wh, _, _, ref = built
+    got = sorted((tuple(r) for r in jobs._delivery(wh).select(*marts.DELIVERY_COLUMNS).collect()),
+                 key=_key)
+    assert got == bf.delivery(ref)
+
+
+@pytest.fixture(scope="module")
+def snapshot(built):
+    wh = built[0]
+    return {t.name: [r.asDict() for r in wh.source_rows(t).collect()] for t in EXTRACT_TABLES}
+
+
+def test_foreign_keys(built, snapshot):
+    from vaultkit.operators import integrity
+    wh, decoded, _, _ = built
+    rows = {t.name: wh.source_rows(t) for t in EXTRACT_TABLES}
+    got = sorted((tuple(r) for r in integrity.check_foreign_keys(rows, wh.staged_changes()).collect()),
+                 key=_key)
+    assert got == bf.foreign_key_rows(snapshot, decoded)
+
+
+def test_mirror_orders(built, snapshot):
+    from vaultkit.operators.mirror import mirror_table
+    wh, decoded, _, _ = built
+    t = bf.TABLES_BY_NAME["orders"]
+    got = sorted((tuple(r) for r in mirror_table(wh.source_rows(t), ch.table_changes(
+        wh.staged_changes(), t), t).collect()), key=_key)
+    assert got == bf.mirror(snapshot["orders"], decoded)

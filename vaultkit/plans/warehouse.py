@@ -57,11 +57,10 @@ class Warehouse:
             rows, rejects, conformed = ingest(read_extract(self.spark, data_dir, t), t)
             rows.write.mode("overwrite").parquet(self.source_path(t.name))
             rejects.write.mode("overwrite").parquet(f"{self.root}/quarantine/extracts/{t.name}")
-            written = self.spark.read.parquet(self.source_path(t.name)).agg(
-                F.count(F.lit(1)).alias("written"))
+            written = self.source_rows(t).agg(F.count(F.lit(1))).scalar()
             read = conformed.agg(F.count(F.lit(1)).alias("lines_read"),
                                  F.count_if(F.size("rejects") == 0).alias("accepted"))
-            counts.append((t.extract_name, read.crossJoin(written)))
+            counts.append((t.extract_name, read.select("*", written.alias("written"))))
             log.info("loaded %s", t.name)
         return counts
 
