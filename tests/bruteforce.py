@@ -316,3 +316,65 @@ def mirror(snapshot_rows, decoded, table="orders"):
         state[d[t.serial]] = (d, d["_op"])
     return sorted((tuple(r[c.name] for c in t.columns) for r, op in state.values() if op != "d"),
                   key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _signed_half_up(num, den):
+    if den in (None, 0) or num is None:
+        return None
+    q = _half_up(abs(Decimal(num)), abs(Decimal(den)))
+    return q if (Decimal(num) >= 0) == (Decimal(den) > 0) else -q
+
+
+def dashboards(purchases_rows, delivery_rows):
+    """The eleven dashboard results from mart rows, as {name: sorted rows}."""
+    P = [dict(zip(("purchase_date", "product_id", "supplier_id", "product_name", "category",
+                   "supplier_name", "purchase_qty", "total_purchase_amount", "avg_unit_price"), r))
+         for r in purchases_rows]
+    D = [dict(zip(("shipment_date", "warehouse_id", "warehouse_name", "order_count",
+                   "total_shipment_qty", "delayed_orders_count", "unique_customers_count",
+                   "avg_processing_time_min"), r)) for r in delivery_rows]
+
+    def sums(rows, key, *cols):
+        g = defaultdict(lambda: [None] * len(cols))
+        for r in rows:
+            acc = g[key(r)]
+            for i, c in enumerate(cols):
+                if r[c] is not None:
+                    acc[i] = r[c] if acc[i] is None else acc[i] + r[c]
+        return g
+
+    out = {}
+    m = sums(P, lambda r: r["purchase_date"].replace(day=1), "total_purchase_amount", "purchase_qty")
+    out["purchases_by_month"] = [(k, *v) for k, v in m.items()]
+    prod = sums(P, lambda r: r["product_id"], "total_purchase_amount", "purchase_qty")
+    names = {r["product_id"]: r["product_name"] for r in P}
+    ranked = sorted(prod.items(), key=lambda kv: (kv[1][0] is None, -(kv[1][0] or 0), kv[0]))[:5]
+    out["top_products"] = [(i + 1, k, names[k], *v) for i, (k, v) in enumerate(ranked)]
+    sup = sums(P, lambda r: r["supplier_id"], "total_purchase_amount", "purchase_qty")
+    ranked = sorted(sup.items(), key=lambda kv: (kv[1][0] is None, -(kv[1][0] or 0), kv[0]))[:5]
+    out["top_suppliers"] = [(i + 1, k, *v) for i, (k, v) in enumerate(ranked)]
+    cat = sums(P, lambda r: r["category"], "total_purchase_amount", "purchase_qty")
+    total = sum(r["total_purchase_amount"] for r in P if r["total_purchase_amount"] is not None)
+    out["category_share"] = [(k, v[0], _signed_half_up(v[0] * 100, total) if v[0] is not None else None)
+                             for k, v in cat.items()]
+    out["avg_price_by_category"] = [(k, _signed_half_up(v[0], v[1]) if v[1] else None)
+                                    for k, v in cat.items()]
+    out["orders_by_warehouse_day"] = [(r["shipment_date"], r["warehouse_id"], r["warehouse_name"],
+                                       r["order_count"]) for r in D]
+    out["processing_time_trend"] = [(r["warehouse_id"], r["warehouse_name"], r["shipment_date"],
+                                     r["avg_processing_time_min"]) for r in D]
+    wh = sums(D, lambda r: r["warehouse_id"], "delayed_orders_count", "order_count", "total_shipment_qty")
+    out["delayed_share"] = [(k, v[0], v[1], _signed_half_up(v[0] * 100, v[1]) if v[1] else None)
+                            for k, v in wh.items()]
+    out["volume_by_warehouse"] = [(k, v[2]) for k, v in wh.items()]
+    timed = [r for r in D if r["avg_processing_time_min"] is not None]
+    day = defaultdict(lambda: [Decimal(0), 0])
+    for r in timed:
+        day[r["shipment_date"]][0] += r["avg_processing_time_min"] * r["order_count"]
+        day[r["shipment_date"]][1] += r["order_count"]
+    out["processing_time_by_day"] = [(k, _signed_half_up(v[0], v[1])) for k, v in day.items()]
+    cust = sums(D, lambda r: r["shipment_date"], "unique_customers_count")
+    ranked = sorted(cust.items(), key=lambda kv: (-(kv[1][0] or 0), kv[0]))[:5]
+    out["top_customer_days"] = [(i + 1, k, v[0]) for i, (k, v) in enumerate(ranked)]
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    return {k: sorted(v, key=key) for k, v in out.items()}

@@ -112,3 +112,23 @@ def test_mirror_orders(built, snapshot):
     got = sorted((tuple(r) for r in mirror_table(wh.source_rows(t), ch.table_changes(
         wh.staged_changes(), t), t).collect()), key=_key)
     assert got == bf.mirror(snapshot["orders"], decoded)
+
+
+DASHBOARDS = ("purchases_by_month", "top_products", "top_suppliers", "category_share",
+              "avg_price_by_category", "orders_by_warehouse_day", "processing_time_trend",
+              "delayed_share", "volume_by_warehouse", "processing_time_by_day", "top_customer_days")
+
+
+@pytest.fixture(scope="module")
+def dashboard_ref(built):
+    _, _, _, ref = built
+    return bf.dashboards(bf.purchases(ref), bf.delivery(ref))
+
+
+@pytest.mark.parametrize("name", DASHBOARDS)
+def test_dashboards(spark, built, dashboard_ref, name):
+    from vaultkit.operators import dashboards
+    wh = built[0]
+    src = jobs._purchases(wh) if name in DASHBOARDS[:5] else jobs._delivery(wh)
+    got = sorted((tuple(r) for r in getattr(dashboards, name)(src).collect()), key=_key)
+    assert got == dashboard_ref[name]
