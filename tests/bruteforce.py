@@ -378,3 +378,68 @@ def dashboards(purchases_rows, delivery_rows):
     out["top_customer_days"] = [(i + 1, k, v[0]) for i, (k, v) in enumerate(ranked)]
     key = lambda r: tuple((x is None, str(x)) for x in r)
     return {k: sorted(v, key=key) for k, v in out.items()}
+
+
+def _children(fk, snapshot_by_table, live):
+    ct = TABLES_BY_NAME[fk.child]
+    kids = [(r[ct.serial], r[fk.child_column]) for r in snapshot_by_table.get(fk.child, [])]
+    kids += [(d[ct.serial], d[fk.child_column]) for d in live if d["_table"] == fk.child]
+    return kids
+
+
+def cascades(snapshot_by_table, decoded):
+    """delete_cascade, delete_restrict and update_cascade rows."""
+    from vaultkit.model import FOREIGN_KEYS
+    live = [d for d in decoded if d["_op"] != "d"]
+    dels = [d for d in decoded if d["_op"] == "d"]
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    casc = {}
+    for fk in [f for f in FOREIGN_KEYS if f.on_delete == "cascade"]:
+        pk = TABLES_BY_NAME[fk.parent].business_key
+        gone = {d[pk] for d in dels if d["_table"] == fk.parent and d[pk] is not None}
+        for rid, k in _children(fk, snapshot_by_table, live):
+            if k in gone:
+                prev = casc.get((fk.child, rid))
+                casc[(fk.child, rid)] = k if prev is None else min(prev, k)
+    restrict = {}
+    for fk in [f for f in FOREIGN_KEYS if f.on_delete == "restrict"]:
+        pt = TABLES_BY_NAME[fk.parent]
+        used = {k for _, k in _children(fk, snapshot_by_table, live) if k is not None}
+        for d in dels:
+            if d["_table"] == fk.parent:
+                k = d[pt.business_key]
+                prev = restrict.get((fk.parent, d[pt.serial]))
+                blocked = k in used
+                restrict[(fk.parent, d[pt.serial])] = (
+                    (k, blocked) if prev is None else
+                    (max(x for x in (prev[0], k) if x is not None) if (prev[0], k) != (None, None) else None,
+                     prev[1] or blocked))
+    renames = {}
+    for fk in FOREIGN_KEYS:
+        if fk.parent in renames:
+            continue
+        pt = TABLES_BY_NAME[fk.parent]
+        evs = [(0, 0, r["line_no"], r[pt.serial], r[pt.business_key]) for r in snapshot_by_table[fk.parent]]
+        evs += [(1, d["_partition"], d["_offset"], d[pt.serial], d[pt.business_key])
+                for d in live if d["_table"] == fk.parent]
+        last, seen = {}, defaultdict(set)
+        for e in sorted(evs, key=lambda e: e[:3]):
+            if e[3] is None:
+                continue
+            last[e[3]] = e[4]
+            if e[4] is not None:
+                seen[e[3]].add(e[4])
+        mapping = defaultdict(set)
+        for rid, keys in seen.items():
+            for old in keys:
+                if last[rid] is not None and old != last[rid]:
+                    mapping[old].add(last[rid])
+        renames[fk.parent] = mapping
+    upd = {}
+    for fk in FOREIGN_KEYS:
+        for rid, k in set(_children(fk, snapshot_by_table, live)):
+            if k is not None and k in renames[fk.parent]:
+                upd[(fk.name, rid, k)] = min(renames[fk.parent][k])
+    return (sorted(((t, r, k) for (t, r), k in casc.items()), key=key),
+            sorted(((t, r, k, b) for (t, r), (k, b) in restrict.items()), key=key),
+            sorted(((f, r, o, n) for (f, r, o), n in upd.items()), key=key))

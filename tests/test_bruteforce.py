@@ -132,3 +132,14 @@ def test_dashboards(spark, built, dashboard_ref, name):
     src = jobs._purchases(wh) if name in DASHBOARDS[:5] else jobs._delivery(wh)
     got = sorted((tuple(r) for r in getattr(dashboards, name)(src).collect()), key=_key)
     assert got == dashboard_ref[name]
+
+
+def test_cascades(built, snapshot):
+    from vaultkit.operators import integrity
+    wh, decoded, _, _ = built
+    rows = {t.name: wh.source_rows(t) for t in EXTRACT_TABLES}
+    staged = wh.staged_changes()
+    casc, restrict, upd = bf.cascades(snapshot, decoded)
+    assert sorted((tuple(r) for r in integrity.delete_cascade(rows, staged).collect()), key=_key) == casc
+    assert sorted((tuple(r) for r in integrity.delete_restrict(rows, staged).collect()), key=_key) == restrict
+    assert sorted((tuple(r) for r in integrity.update_cascade(rows, staged).collect()), key=_key) == upd
