@@ -53,3 +53,20 @@ def test_extract_rules(spark):
     ts = _extract(spark, Column("ts", "ts"), ["2024-06-05 02:53:47.211711", "2024-06-05 02:53:47",
                                             "2024-06-05"])
     assert [x[1] for x in ts] == [None, None, "bad_type"]
+
+
+def test_envelopes_unwrap_to_flat_records(spark):
+    import json
+    from vaultkit.operators.changes import unwrap_envelopes
+    # made-up envelopes: a create, a delete (before-image kept) and an already flat record
+    env = [json.dumps({"before": None, "after": {"order_id": 1, "order_external_id": "O1"}, "op": "c",
+                       "source": {"ts_ms": 1704067200000}}),
+           json.dumps({"before": {"order_id": 1, "order_external_id": "O1"}, "after": None, "op": "d",
+                       "source": {"ts_ms": 1704067300000}}),
+           json.dumps({"order_id": 2, "__op": "u", "__source_ts_ms": 5, "__deleted": "false"})]
+    df = spark.createDataFrame([(v,) for v in env], "value string")
+    got = [json.loads(r[0]) for r in unwrap_envelopes(df).collect()]
+    assert got[0] == {"order_id": 1, "order_external_id": "O1", "__op": "c",
+                      "__source_ts_ms": 1704067200000, "__deleted": "false"}
+    assert got[1]["__op"] == "d" and got[1]["__deleted"] == "true" and got[1]["order_id"] == 1
+    assert got[2] == json.loads(env[2])

@@ -117,3 +117,26 @@ def table_changes(staged: DataFrame, table: SourceTable | str) -> DataFrame:
     t = TABLES_BY_NAME[table] if isinstance(table, str) else table
     return (staged.filter((F.col("table_name") == t.name) & F.col("reason").isNull())
             .select(*CHANGE_META, *[c.name for c in t.columns]))
+
+
+def unwrap_envelopes(log: DataFrame) -> DataFrame:
+    """Change records in envelope form to the flat form the decoder reads.
+
+    An envelope is ``{"before": {...}, "after": {...}, "op": "c", "source": {"ts_ms": n}}``.
+    The flat value is the row image plus ``__op``, ``__source_ts_ms`` and
+    ``__deleted``: the after-image, or for a delete the before-image with
+    ``__deleted`` "true". The row image is spliced as JSON text, so no schema
+    is needed; a value that is not an envelope passes through unchanged.
+    """
+    op = F.get_json_object("value", "$.op")
+    image = F.when(op == "d", F.get_json_object("value", "$.before")).otherwise(
+        F.get_json_object("value", "$.after"))
+    ts = F.get_json_object("value", "$.source.ts_ms")
+    body = F.regexp_replace(F.trim(image), r"\}$", "")
+    sep = F.when(body.rlike(r"^\{\s*$"), F.lit("")).otherwise(F.lit(","))
+    meta = F.concat(
+        sep, F.lit('"__op": "'), op, F.lit('", "__source_ts_ms": '), F.coalesce(ts, F.lit("null")),
+        F.lit(', "__deleted": "'), F.when(op == "d", F.lit("true")).otherwise(F.lit("false")),
+        F.lit('"}'))
+    flat = F.when(op.isNotNull() & image.isNotNull() & image.startswith("{"), F.concat(body, meta))
+    return log.withColumn("value", F.coalesce(flat, F.col("value")))

@@ -56,7 +56,7 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
 
 
 def cohort_analysis(orders: DataFrame) -> DataFrame:
-    """Retention percentages for months 0-5, cohort revenue and revenue per customer."""
+    """Retention percentages for months 0-5, cohort revenue and revenue per customer, by cohort month."""
     sizes = cohort_sizes(orders)
     active = (cohort_activity(orders).groupBy("cohort_month").pivot("period_number", list(PERIODS))
               .agg(F.max("active_users")))
@@ -68,4 +68,5 @@ def cohort_analysis(orders: DataFrame) -> DataFrame:
     return table.select(
         "cohort_month", F.col("cohort_size").cast("bigint"), *pct,
         total.alias("total_cohort_revenue"),
-        round_ratio(total, F.col("cohort_size")).alias("avg_revenue_per_customer"))
+        round_ratio(total, F.col("cohort_size")).alias("avg_revenue_per_customer")
+    ).orderBy("cohort_month")
