@@ -53,7 +53,7 @@ def change_log():
         (t, 1, 21, None),
         (t, 1, 30, user_record(2, U2, "closed", ts_ms=1728000400000, extra={"surprise": 1})),
         (t, 1, 30, user_record(2, U2, "closed", ts_ms=1728000400000, extra={"surprise": 1})),
-        ("__debezium-heartbeat.user_service", 0, 1, "{\"ts_ms\": 1}"),
+        ("__heartbeat.user_service", 0, 1, "{\"ts_ms\": 1}"),
     ]
     rows = []
     for i, (topic, part, off, value) in enumerate(recs):

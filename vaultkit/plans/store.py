@@ -81,6 +81,10 @@ class VaultStore:
         self._log().append((tbl, int(batch_id), list(buckets or [])))
         self._pending.append((tbl, int(batch_id), buckets, rows))
 
+    def mark_empty(self, tbl: str, batch_id: int) -> None:
+        """Record a batch that brought nothing for a table (no folder is written)."""
+        self._commit(tbl, batch_id, [], 0)
+
     def flush_commits(self) -> None:
         if not self._pending:
             return
@@ -127,6 +131,8 @@ class VaultStore:
         for b, bks in entries:
             for k in bks:
                 latest[k] = max(b, latest.get(k, b))
+        if not latest:   # only empty batches so far
+            return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("state", T.StringType()),
                                              T.StructField("bucket", T.IntegerType())])
@@ -182,8 +188,8 @@ class VaultStore:
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Replace a whole table; returns the table as stored. Logs the row count."""
     df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    log.info("refreshed %s", path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    log.info("refreshed %s: %s rows", path, stored.count())
     return stored
 
 

@@ -107,6 +107,12 @@ class Warehouse:
             changes = ch.table_changes(staged, t) if staged is not None else None
             if snap is None and changes is None:
                 continue
+            if snap is None and changes.isEmpty():
+                # nothing for this table in the batch: record the batch as applied
+                for name in [x.name for x in (*HUBS, *LINKS, *SATELLITES) if x.source == t.name]:
+                    if not store.committed(name, batch_id):
+                        store.mark_empty(name, batch_id)
+                continue
             events = entity_events(snap, changes, t)
             for spec in [h for h in HUBS if h.source == t.name]:
                 if not store.committed(spec.name, batch_id):
