@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from vaultkit.model import EXTRACT_TABLES
+from vaultkit.model import EXTRACT_TABLES, EXTRACT_TIME
 
 
 def _read(name: str) -> str:
@@ -40,7 +40,21 @@ def cohort_sql(name: str) -> str:
     return f"WITH orders_typed AS (\n{typed}\n)\nSELECT * FROM (\n{body}\n{COHORT_SELECTS[name]}\n)"
 
 
+def snapshot_events_sql() -> str:
+    """Every ingested row as a snapshot event, built on the typed ingest queries."""
+    parts = []
+    for t in EXTRACT_TABLES:
+        bkey = t.change_key or "NULL"
+        parts.append(f"SELECT '{t.name}' AS table_name, {t.serial} AS row_id, "
+                     f"CAST({bkey} AS VARCHAR) AS business_key, 'r' AS op, "
+                     f"TIMESTAMP '{EXTRACT_TIME}' AS source_ts, CAST(-1 AS BIGINT) AS seq "
+                     f"FROM (\n{ingest_sql(t.name)}\n)")
+    return "\nUNION ALL\n".join(parts)
+
+
 def all_reference_sql() -> dict[str, str]:
     out = {f"ingest_{t.name}": ingest_sql(t.name) for t in EXTRACT_TABLES}
     out.update({name: cohort_sql(name) for name in COHORT_SELECTS})
+    out["check_keys"] = _read("check_keys.sql")
+    out["snapshot_events"] = snapshot_events_sql()
     return out
