@@ -52,9 +52,27 @@ def snapshot_events_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def load_counts_sql() -> str:
+    """Lines read, accepted, rejected and written per extract, from the ingest queries."""
+    parts = []
+    for t in EXTRACT_TABLES:
+        q = ingest_sql(t.name)
+        head, tail = q.split(")\nSELECT", 1)
+        accepted = head + ")\nSELECT count(*) FROM accepted"
+        parts.append(
+            f"SELECT '{t.extract_name}' AS table_name, "
+            f"(SELECT count(*) FROM {t.extract_name}) AS lines_read, "
+            f"({accepted}) AS accepted, "
+            f"(SELECT count(*) FROM {t.extract_name}) - ({accepted}) AS rejected, "
+            f"(SELECT count(*) FROM (\n{q}\n)) AS written")
+    return "\nUNION ALL\n".join(parts)
+
+
 def all_reference_sql() -> dict[str, str]:
     out = {f"ingest_{t.name}": ingest_sql(t.name) for t in EXTRACT_TABLES}
     out.update({name: cohort_sql(name) for name in COHORT_SELECTS})
     out["check_keys"] = _read("check_keys.sql")
     out["snapshot_events"] = snapshot_events_sql()
+    out["extract_rejects"] = _read("extract_rejects.sql")
+    out["load_all_extracts"] = load_counts_sql()
     return out
