@@ -120,8 +120,12 @@ class VaultStore:
     def _sat_path(self, tbl: str) -> str:
         return f"{self.root}/{tbl}"
 
-    def read_satellite(self, tbl: str, current_only: bool = False) -> DataFrame:
-        """Closed versions of every committed batch plus the latest current rows per bucket."""
+    def read_satellite(self, tbl: str, current_only: bool = False,
+                       buckets: list[int] | None = None) -> DataFrame:
+        """Closed versions of every committed batch plus the latest current rows per bucket.
+
+        With ``buckets``, only the current rows of those buckets are read.
+        """
         spec = SPECS_BY_NAME[tbl]
         schema = satellite_schema(spec)
         entries = [(b, bk) for t, b, bk in self._log() if t == tbl]
@@ -131,7 +135,10 @@ class VaultStore:
         for b, bks in entries:
             for k in bks:
                 latest[k] = max(b, latest.get(k, b))
-        if not latest:   # only empty batches so far
+        if buckets is not None:
+            wanted = set(buckets)
+            latest = {k: b for k, b in latest.items() if k in wanted}
+        if not latest:   # only empty batches so far, or none of the buckets asked for
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("state", T.StringType()),

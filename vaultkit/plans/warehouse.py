@@ -25,7 +25,8 @@ from vaultkit.model import EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NA
 from vaultkit.operators import changes as ch
 from vaultkit.operators.events import entity_events
 from vaultkit.operators.ingest import ingest
-from vaultkit.operators.vault import bucket_of, hub_rows, link_rows, satellite_rows
+from vaultkit.operators.vault import (bucket_of, hub_rows, link_rows, satellite_events,
+                                      satellite_rows)
 from vaultkit.plans.store import VaultStore
 from vaultkit.sources.extracts import CHANGE_LOG_SCHEMA, read_change_log, read_extract
 
@@ -125,8 +126,13 @@ class Warehouse:
             for spec in [s for s in SATELLITES if s.source == t.name]:
                 if store.committed(spec.name, batch_id):
                     continue
-                prior = (store.read_satellite(spec.name, current_only=True)
-                         if store.last_batch(spec.name) is not None else None)
+                prior = None
+                if store.last_batch(spec.name) is not None:
+                    # stored current rows are needed only for keys this batch touches
+                    keys = list(spec.key_columns)
+                    touched = [r[0] for r in satellite_events(events, spec)
+                               .select(bucket_of(keys, store.buckets)).distinct().collect()]
+                    prior = store.read_satellite(spec.name, current_only=True, buckets=touched)
                 # The batch's versions feed both the write and the choice of buckets
                 # to carry over, so they are computed once and kept (spilling to disk).
                 rows = satellite_rows(events, spec, prior, batch_time).persist(
