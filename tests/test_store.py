@@ -21,3 +21,16 @@ def test_upsert_replaces_by_null_safe_key(spark):
     again = sorted(tuple(r) for r in upsert_by_key(upsert_by_key(target, batch, ["k", "k2"]), batch,
                                                    ["k", "k2"]).collect())
     assert again == got
+
+
+def test_database_export_round_trip(spark):
+    from decimal import Decimal
+
+    from vaultkit.sources.jdbc import export_table
+    # made-up mart rows, with NULLs, non-ASCII text and trailing spaces
+    rows = [(dt.date(2024, 1, 1), "SKU-1", "Склад ", Decimal("1.50")), (None, "SKU-2", None, None),
+            (dt.date(2024, 2, 29), "SKU-3", "x|y", Decimal("-0.01"))]
+    df = spark.createDataFrame(rows, "d date, sku string, name string, amount decimal(18,2)")
+    back = export_table(df, "T_ROUND_TRIP")
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(map(tuple, back.collect()), key=key) == sorted(rows, key=key)
