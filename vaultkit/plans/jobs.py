@@ -275,7 +275,9 @@ def refresh_delivery_date(spark: SparkSession, data_dir: str, day=None,
     from vaultkit.functions.calendar import business_date
     day = _dt.date.fromisoformat(str(day)) if day is not None else business_date(run_date)
     wh = warehouse(spark, data_dir)
-    path = f"{wh.root}/marts/warehouse_delivery"
+    # the scheduled daily mart: its own date-partitioned table, so replacing a date never
+    # invalidates readers of the all-dates mart built alongside it
+    path = f"{wh.root}/marts/warehouse_delivery_daily"
     rows = _delivery(wh, day, day).filter(F.col("shipment_date") == F.lit(day))
     replace_date_partition(rows, path, "shipment_date", day)
     stored = spark.read.parquet(f"{path}/shipment_date={day}")
