@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination
+from vaultkit.llm import decontamination, labelled, quality_classifier, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its share of benchmark words and the items they come from."""
     return decontamination.contamination_report(
         table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")).drop("items")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a machine that never saw the labels of the held-out quarter."""
+    docs, held_out = table(spark, sf_dir, "documents"), labelled.fold(F.col("doc_id"), 4) == 2
+    machine = toxicity.fit_on(docs, table(spark, sf_dir, "labels"), ~held_out)
+    return toxicity.toxicity_scores(docs, machine).withColumn("held_out", held_out)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, by a network that never saw the labels of the held-out fifth."""
+    docs, held_out = table(spark, sf_dir, "documents"), labelled.fold(F.col("doc_id"), 5) == 0
+    vectors = quality_classifier.word_vectors(docs)
+    network = quality_classifier.fit_on(docs, table(spark, sf_dir, "labels"), ~held_out, vectors)
+    return quality_classifier.quality_scores(docs, vectors, network).withColumn("held_out", held_out)
