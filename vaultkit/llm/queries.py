@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, quality_classifier, toxicity
+from vaultkit.llm import decontamination, labelled, mixing, quality_classifier, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,20 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = quality_classifier.word_vectors(docs)
     network = quality_classifier.fit_on(docs, table(spark, sf_dir, "labels"), ~held_out, vectors)
     return quality_classifier.quality_scores(docs, vectors, network).withColumn("held_out", held_out)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a mixture of all sources by the weights 5, 2, 1 takes of every document."""
+    return mixing.mixing_report(table(spark, sf_dir, "documents"))
+
+
+def rule_votes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality counts and whether the rules together keep it."""
+    return quality_rules.judge(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "posterior")
+
+
+def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 40 shards with equal numbers of rows, equal texts together."""
+    return sharding.assign_shards(table(spark, sf_dir, "documents"), 40).withColumns(
+        {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
