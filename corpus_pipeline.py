@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, mixing, sharding, toxicity
+from vaultkit.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from vaultkit.llm.queries import table
 from vaultkit.llm.storage import settled
 
@@ -22,6 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, machine, keep_below=True)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand in the benchmark."""
     return decontamination.remove_contamination(docs, table(spark, sf_dir, "benchmark"))
@@ -39,6 +44,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("drop toxic", drop_toxic),
+    ("drop near duplicates", drop_near_duplicates),
     ("cut benchmark", cut_benchmark),
     ("mix sources", mix_sources),
     ("shard", shard),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, mixing, quality_classifier, quality_rules, sharding, toxicity
+from vaultkit.llm import decontamination, labelled, mixing, near_duplicates, quality_classifier, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in 40 shards with equal numbers of rows, equal texts together."""
     return sharding.assign_shards(table(spark, sf_dir, "documents"), 40).withColumns(
         {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, over shingles of two words."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), width=2)
