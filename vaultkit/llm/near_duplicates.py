@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultkit.llm.bit_filter import build_filter, in_filter
 from vaultkit.llm.storage import settled
 from vaultkit.llm.tokens import LOWER, NON_SPACE, combine, mix, split_words, text_pieces
 
@@ -141,19 +142,17 @@ def _confirmed(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
     sizes = members.groupBy("cluster").count().select("cluster", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, "cluster")
 
+    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(members, "doc_id"))
+
     def sets(batches):
         for batch in batches:
-            keep, found = [], []
-            for row, shingles in _shingle_sets(batch.column(0), width):
-                # An id that stands for several texts brings all of them; only the right one counts.
-                if len(shingles) and _set_key(shingles) == batch.column(1)[row].as_py():
-                    keep.append(row)
-                    found.append(shingles.tobytes())
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(keep, pa.int64())) for c in batch.columns[1:]), pa.array(found, pa.binary())],
-                                             names=["key", "cluster", "blocks", "shingles"])
-
-    full = (docs.join(members, "doc_id").select("text", "key", "cluster", "blocks")
-            .mapInArrow(sets, "key long, cluster long, blocks int, shingles binary"))
+            texts = batch.column(1).filter(pa.array(in_filter(wanted.value, batch.column(0).to_numpy())))
+            found = [s for _, s in _shingle_sets(texts, width) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+                                             names=["key", "shingles"])
+
+    # Sets go out only of documents that can be members; copies of one set are dropped where the blocks are compared.
+    full = docs.mapInArrow(sets, "key long, shingles binary").join(members.select("key", "cluster", "blocks"), "key")
     # Each pair of blocks of a cluster is a group of at most about 2 * BLOCK sets.
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (full.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, mixing, near_duplicates, quality_classifier, quality_rules, sharding, toxicity
+from vaultkit.llm import decontamination, labelled, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates, over shingles of two words."""
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), width=2)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document repeats of earlier text in runs of 100 bytes or more."""
+    return repeated_text.repeated_passages(table(spark, sf_dir, "documents")).drop("spans")
