@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, toxicity
+from vaultkit.llm import decontamination, labelled, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document repeats of earlier text in runs of 100 bytes or more."""
     return repeated_text.repeated_passages(table(spark, sf_dir, "documents")).drop("spans")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of every document that an earlier line is like but for one word."""
+    return line_dedup.repeated_lines(table(spark, sf_dir, "documents"))

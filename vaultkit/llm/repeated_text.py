@@ -177,8 +177,26 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"{_PLACE}, anchor long, content binary")
 
 
+def _copies(rows: dict[str, np.ndarray], contents: list[bytes]) -> np.ndarray:
+    """Which segments equal an earlier one as a whole."""
+    seen: dict[bytes, int] = {}
+    first = np.array([seen.setdefault(c, i) for i, c in enumerate(contents)], dtype=np.int64)
+    same_text = (rows["doc_id"] == rows["doc_id"][first]) & (rows["text_key"] == rows["text_key"][first])
+    return (rows["doc_id"] > rows["doc_id"][first]) | (same_text & (rows["start"] > rows["start"][first]))
+
+
 def _repeats(rows: dict[str, np.ndarray], contents: list[bytes]) -> np.ndarray:
-    """(row, window) of all windows that an earlier one equals; rows come in order of document and start."""
+    """(row, window) of all windows that an earlier one equals; rows come in order of anchor, document and start."""
+    copy = _copies(rows, contents)
+    if copy.any():
+        # Whole copies need no sorting: all their windows go.
+        copies, others = np.flatnonzero(copy), np.flatnonzero(~copy)
+        found = _repeats({n: v[others] for n, v in rows.items()}, [contents[i] for i in others])
+        found[:, 0] = others[found[:, 0]]
+        windows = rows["windows"][copies]
+        row = np.repeat(copies, windows)
+        window = rows["start"][row] + np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        return np.concatenate([found, np.stack([row, window], 1)])
     sizes = np.array([len(c) + 1 for c in contents])
     text = np.frombuffer(b"\xff".join([*contents, b""]), np.uint8) + np.uint8(1)  # so that 0 marks the ends
     first = np.cumsum(sizes) - sizes
