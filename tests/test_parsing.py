@@ -70,3 +70,9 @@ def test_envelopes_unwrap_to_flat_records(spark):
                       "__source_ts_ms": 1704067200000, "__deleted": "false"}
     assert got[1]["__op"] == "d" and got[1]["__deleted"] == "true" and got[1]["order_id"] == 1
     assert got[2] == json.loads(env[2])
+
+
+def test_wire_decimals_of_up_to_sixteen_bytes(spark):
+    wire = lambda n, size, scale: '{"scale": %d, "value": "%s"}' % (scale, base64.b64encode(n.to_bytes(size, "big", signed=True)).decode())
+    got = _wire(spark, "dec", [wire(150 * 10**18, 9, 18), wire(1999, 9, 2), wire(-1999, 16, 2), wire(-(150 * 10**18), 9, 18)])
+    assert [str(v) for v, _ in got] == ["150.00", "19.99", "-19.99", "-150.00"]

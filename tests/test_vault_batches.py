@@ -9,6 +9,7 @@ from minidata import U1, U2, write_minidata
 from vaultkit.operators import changes as ch
 from vaultkit.operators.vault import satellite_columns
 from vaultkit.model import SPECS_BY_NAME
+from vaultkit.operators.changes import decode_records
 from vaultkit.plans.warehouse import Warehouse
 from vaultkit.sources.extracts import read_change_log
 
@@ -69,3 +70,26 @@ def test_split_batches_and_replay_match_full_build(spark, folder):
     wh.apply_batch(1, wh.staged_changes(), with_snapshot=False)          # a retried batch id
     assert _sat(wh) == full
     assert wh.vault_table("hub_user").count() == 2
+
+
+def test_reopened_vault_goes_on_with_its_own_buckets(spark, folder):
+    full = _sat(_full(spark, folder))
+    root = tempfile.mkdtemp(prefix="vk-wh-")
+    wh = Warehouse(spark, root, buckets=4)
+    wh.load_extracts(folder)
+    log = read_change_log(spark, folder)
+    first = F.col("offset") <= 20
+    wh.apply_batch(0, wh.stage_changes(log.filter(first), 0), with_snapshot=True)
+    again = Warehouse(spark, root, buckets=7)
+    assert again.store.buckets == 4
+    again.apply_batch(1, again.stage_changes(log.filter(~first), 1), with_snapshot=False)
+    assert _sat(again) == full and again.vault_table("hub_user").count() == 2
+
+
+def test_text_after_a_json_object_is_set_aside(spark):
+    records = [("shop.public.orders", 0, i, None, v) for i, v in enumerate(
+        ['{"order_id": 1}', '{"order_id": 1} trailing', '{"order_id": 2}}', '{"order_id": 1},{"order_id": 2}'])]
+    log = spark.createDataFrame(records, "topic string, partition int, offset bigint, msg_key string, value string").withColumn(
+        "ingested_at", F.lit("2024-10-01").cast("timestamp_ntz"))
+    got = decode_records(log).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == [None, "not_json", "not_json", "not_json"]

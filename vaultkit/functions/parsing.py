@@ -7,6 +7,8 @@ functions, so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column as SCol
 from pyspark.sql import functions as F
 
@@ -89,10 +91,14 @@ def _wire_decimal(raw: SCol, kind: str) -> SCol:
     raw_bytes = F.unbase64(b64)
     hexed = F.hex(raw_bytes)
     sign_fill = F.when(F.substring(hexed, 1, 1) >= F.lit("8"), F.lit("F")).otherwise(F.lit("0"))
-    unscaled = F.conv(F.lpad(hexed, 16, sign_fill), 16, -10)
+    # Sixteen bytes hold every decimal(38): the upper eight signed, the lower eight unsigned.
+    padded = F.lpad(hexed, 32, sign_fill)
+    upper = F.conv(F.substring(padded, 1, 16), 16, -10).try_cast("decimal(38,0)")
+    lower = F.conv(F.substring(padded, 17, 16), 16, 10).try_cast("decimal(38,0)")
+    unscaled = F.try_add(F.try_multiply(upper, F.lit(Decimal(1 << 64))), lower).cast("string")
     from_object = F.when(
         scale.rlike(INTEGER_RE) & b64.rlike(BASE64_RE) & (F.length(b64) > 0)
-        & (F.octet_length(raw_bytes) <= 8),
+        & (F.octet_length(raw_bytes) <= 16),
         F.concat(unscaled, F.lit("E"), (-scale.cast("int")).cast("string"))
         .try_cast("decimal(38,12)").try_cast(target))
     from_number = F.when(raw.rlike(NUMBER_RE), raw.try_cast("decimal(38,12)").try_cast(target))

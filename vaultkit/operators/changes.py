@@ -87,7 +87,9 @@ def decode_records(records: DataFrame) -> DataFrame:
         raw = F.col("j").getField(name)
         bad = bad | (F.col("table_name").isin(*COLUMN_OWNERS[name]) & raw.isNotNull()
                      & F.col(name).isNull())
-    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
+    # The parser stops at the closing brace; counted as a list, text after it shows.
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | ~F.coalesce(one_value, F.lit(False))
     reason = F.when(not_json, F.lit("not_json")).when(bad, F.lit("bad_value"))
     row_id = _by_table({t.name: F.col(t.serial) for t in SOURCE_TABLES})
     bkey = _by_table({t.name: (F.col(t.change_key) if t.change_key else F.lit(None).cast("string"))

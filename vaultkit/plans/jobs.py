@@ -252,7 +252,7 @@ def _stored_mart(spark, data_dir, name):
         if name == "purchase_analytics":
             full_refresh(_purchases(wh), f"{wh.root}/marts/purchase_analytics")
         else:
-            (_delivery(wh).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (_delivery(wh).repartition("shipment_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("shipment_date").parquet(f"{wh.root}/marts/warehouse_delivery"))
         st[name] = True
     cols = marts.PURCHASE_COLUMNS if name == "purchase_analytics" else marts.DELIVERY_COLUMNS

@@ -4,8 +4,9 @@ Parquet tables cannot be updated in place, and Spark refuses to overwrite a
 table it is reading. The write convention here keeps every write a plain
 Parquet write that a retry can safely repeat:
 
-- Hubs and links are catalog tables bucketed by their first business key and
-  partitioned by batch id; a batch appends only keys the table lacks.
+- Hubs and links are folders partitioned by batch id; a batch writes only keys
+  the table lacks. Everything is found by path, so a new process or another
+  cluster can go on with a stored vault.
 - A satellite is a folder partitioned by ``batch_id``, ``state`` (closed or
   current) and ``bucket`` (a hash of the key). A batch writes, in one job, the
   versions it closed or created and the current rows of the buckets it touched.
@@ -20,9 +21,9 @@ Parquet write that a retry can safely repeat:
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +38,29 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("rows", T.LongType())])
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VaultStore:
     """The vault tables of one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        """Open the vault at ``root``. One that is stored there keeps its own number of buckets."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.db = "vault_" + hashlib.md5(self.root.encode()).hexdigest()[:10]
+        stored = read_if_written(spark, f"{self.root}/_layout", "buckets int")
+        if stored is None:
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{self.root}/_layout")
+        self.buckets = buckets if stored is None else stored.first()["buckets"]
         self._commit_rows = None
         self._pending = []
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/catalog'")
 
     # ------------------------------------------------------------ commit log
     @property
@@ -57,11 +70,9 @@ class VaultStore:
     def _log(self) -> list[tuple]:
         """The commit log, read once per store object and kept in step with its own commits."""
         if self._commit_rows is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
-                self._commit_rows = [(r["tbl"], r["batch_id"], list(r["buckets"] or [])) for r in rows]
-            except Exception:
-                self._commit_rows = []
+            written = read_if_written(self.spark, self._commit_path, COMMIT_SCHEMA)
+            rows = written.collect() if written is not None else []
+            self._commit_rows = [(r["tbl"], r["batch_id"], list(r["buckets"] or [])) for r in rows]
         return self._commit_rows
 
     def committed(self, tbl: str, batch_id: int) -> bool:
@@ -94,30 +105,21 @@ class VaultStore:
         self._pending = []
 
     # ------------------------------------------------------- hubs and links
-    def table_name(self, tbl: str) -> str:
-        return f"{self.db}.{tbl}"
-
-    def _key_table_exists(self, tbl: str) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(tbl))
-
     def read_keyed(self, tbl: str) -> DataFrame | None:
-        """A hub or link, or None before its first batch."""
-        if not self._key_table_exists(tbl):
+        """A hub or link as of its committed batches, or None before its first."""
+        batches = sorted({b for t, b, written in self._log() if t == tbl and written})
+        if not batches:
             return None
-        return self.spark.table(self.table_name(tbl)).drop("batch_id")
+        return (self.spark.read.option("basePath", self._path(tbl))
+                .parquet(*[f"{self._path(tbl)}/batch_id={b}" for b in batches]).drop("batch_id"))
 
     def append_keyed(self, tbl: str, rows: DataFrame, batch_id: int) -> None:
-        """Append new keys of a hub or link, bucketed by its first key."""
-        spec = SPECS_BY_NAME[tbl]
-        key = spec.key if isinstance(spec, HubSpec) else spec.keys[0][0]
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").format("parquet").partitionBy("batch_id")
-         .bucketBy(self.buckets, key).sortBy(key)
-         .saveAsTable(self.table_name(tbl)))
-        self._commit(tbl, batch_id, None, None)
+        """Write a batch's new keys of a hub or link; a repeated batch replaces its own folder only."""
+        rows.write.mode("overwrite").parquet(f"{self._path(tbl)}/batch_id={batch_id}")
+        self._commit(tbl, batch_id, [0], None)
 
     # ------------------------------------------------------------ satellites
-    def _sat_path(self, tbl: str) -> str:
+    def _path(self, tbl: str) -> str:
         return f"{self.root}/{tbl}"
 
     def read_satellite(self, tbl: str, current_only: bool = False,
@@ -143,7 +145,7 @@ class VaultStore:
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("state", T.StringType()),
                                              T.StructField("bucket", T.IntegerType())])
-        df = self.spark.read.schema(full).parquet(self._sat_path(tbl))
+        df = self.spark.read.schema(full).parquet(self._path(tbl))
         pairs = [f"{k}:{b}" for k, b in latest.items()]
         cond = (F.col("state") == "current") & F.concat_ws(
             ":", F.col("bucket"), F.col("batch_id")).isin(pairs)
@@ -172,8 +174,9 @@ class VaultStore:
                     .join(new_current.select(*keys), keys, "left_anti")
                     .withColumn("state", F.lit("current")))
             out = rows.unionByName(kept)
-        path = f"{self._sat_path(tbl)}/batch_id={batch_id}"
-        out.write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
+        path = f"{self._path(tbl)}/batch_id={batch_id}"
+        # Brought together by bucket, each bucket gets a file or two and not one from every task.
+        out.repartition("state", "bucket").write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
         written = (self.spark.read.schema("hash_diff string, state string, bucket int").parquet(path)
                    .filter(F.col("state") == "current")
                    .select("bucket").distinct().collect())

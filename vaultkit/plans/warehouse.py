@@ -5,7 +5,7 @@ A warehouse has one root folder:
     <root>/source/<table>          typed source tables (with line_no)
     <root>/quarantine/extracts     rejected extract fields
     <root>/changes/batch_id=<b>    decoded change log, partitioned by table_name
-    <root>/catalog, <root>/<sat>   vault tables (see ``vaultkit.plans.store``)
+    <root>/vault/<table>            vault tables (see ``vaultkit.plans.store``)
     <root>/marts/<mart>            marts
 
 Each job reads its inputs, writes its outputs once, and can be re-run.
