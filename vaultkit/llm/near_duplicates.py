@@ -47,9 +47,17 @@ def _shingle_sets(column: pa.Array, width: int):
             yield row + i, np.unique(combine(own, width if len(own) >= width else max(1, len(own))))
 
 
-def _set_key(shingles: np.ndarray) -> int:
-    """One hash for the whole set."""
-    return int(mix(np.array([shingles.sum() ^ np.bitwise_xor.reduce(mix(shingles)) * np.uint64(3) + np.uint64(len(shingles))])).astype(np.int64)[0])
+def _set_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for each whole set; sets lie one after the other from their starts."""
+    sizes = np.diff(np.append(starts, len(shingles))).astype(np.uint64)
+    total, mixed = np.add.reduceat(shingles, starts), np.bitwise_xor.reduceat(mix(shingles), starts)
+    return mix(total ^ (mixed * np.uint64(3) + sizes)).view(np.int64)
+
+
+def _joined(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets in one row, and where each set starts."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    return np.concatenate(sets), np.cumsum(sizes) - sizes
 
 
 def shingle(docs: DataFrame, width: int) -> DataFrame:
@@ -57,14 +65,16 @@ def shingle(docs: DataFrame, width: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            sizes, keys, signatures = [], [], []
-            for _, shingles in _shingle_sets(batch.column(1), width):
-                sizes.append(len(shingles))
-                keys.append(_set_key(shingles) if len(shingles) else None)
-                least = [(shingles * f).min() >> np.uint64(32) for f in _FACTORS] if len(shingles) else []
-                signatures.append(np.array(least, dtype=np.uint32).tobytes())
+            sets = [s for _, s in _shingle_sets(batch.column(1), width)]
+            filled = [i for i, s in enumerate(sets) if len(s)]
+            keys, signatures = [None] * len(sets), [b""] * len(sets)
+            if filled:
+                shingles, starts = _joined([sets[i] for i in filled])
+                least = np.stack([np.minimum.reduceat(shingles * f, starts) >> np.uint64(32) for f in _FACTORS], 1).astype(np.uint32)
+                for i, key, signature in zip(filled, _set_keys(shingles, starts).tolist(), least):
+                    keys[i], signatures[i] = key, signature.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signatures, pa.binary())],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(signatures, pa.binary())],
                 names=["doc_id", "n_shingles", "key", "signature"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, key long, signature binary")
@@ -148,8 +158,9 @@ def _confirmed(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
         for batch in batches:
             texts = batch.column(1).filter(pa.array(in_filter(wanted.value, batch.column(0).to_numpy())))
             found = [s for _, s in _shingle_sets(texts, width) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                                             names=["key", "shingles"])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(_set_keys(*_joined(found))), pa.array([s.tobytes() for s in found], pa.binary())],
+                                                 names=["key", "shingles"])
 
     # Sets go out only of documents that can be members; copies of one set are dropped where the blocks are compared.
     full = docs.mapInArrow(sets, "key long, shingles binary").join(members.select("key", "cluster", "blocks"), "key")
