@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from vaultkit.model import WAREHOUSES
 from vaultkit.operators.ingest import ingest
 from vaultkit.sources.extracts import csv_scan
@@ -24,3 +26,16 @@ def test_csv_fields_by_name_and_file_order(spark):
     got = sorted((r["warehouse_code"], r["warehouse_id"]) for r in typed.collect())
     assert got == [("W1", 1), ("W2", 2)]          # the first W1 line wins
     assert rejects.count() == 0
+
+
+def test_line_numbers_are_unique_over_files(spark):
+    folder = tempfile.mkdtemp(prefix="vk-csv-")
+    # made-up warehouse lines; both files begin with the same code
+    for name, lines in {"a.csv": ["1,W1", "2,W2"], "b.csv": ["3,W1", "4,W3"]}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(["warehouse_id,warehouse_code", *lines]) + "\n")
+    raw = csv_scan(spark, folder, WAREHOUSES)
+    assert [r["warehouse_id"] for r in raw.orderBy("line_no").collect()] == ["1", "2", "3", "4"]
+    assert raw.select("line_no").distinct().count() == 4
+    first = raw.groupBy("warehouse_code").agg(F.min_by("warehouse_id", "line_no")).collect()
+    assert sorted(map(tuple, first)) == [("W1", "1"), ("W2", "2"), ("W3", "4")]

@@ -34,21 +34,22 @@ def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, table: SourceTable, multiline: bool = False) -> DataFrame:
     """A CSV extract with a header, fields picked by name, all as text.
 
-    No schema is passed (a schema binds by position); ``line_no`` is the line's
-    position in its file, taken before any shuffle so that 'first line wins'
-    means file order (files up to 2^43 bytes, splits up to 2^20 lines).
-    Multi-line records are opt-in because they stop splitting.
+    No schema is passed (a schema binds by position). ``line_no`` is unique over
+    all files of the path and rises with file name and line, so that 'first line
+    wins' holds between files too. It is taken before any shuffle: the number of
+    the file split, then the row in it. Multi-line records are opt-in because
+    they stop splitting.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multiline).option("mode", "PERMISSIVE").csv(path))
-    picked = raw.select(*[F.col(c.name).cast("string") if c.name in raw.columns
-                          else F.lit(None).cast("string").alias(c.name) for c in table.columns])
-    # Order of lines: file, then split start, then row within the split. The
-    # window is per split, so no task holds more than one split's rows.
-    split = Window.partitionBy("_file", "_block").orderBy("_row")
-    return (picked.withColumn("_file", F.input_file_name())
-            .withColumn("_block", F.input_file_block_start())
-            .withColumn("_row", F.monotonically_increasing_id())
-            .withColumn("line_no", (F.col("_block") * (1 << 20)
-                                    + F.row_number().over(split)).cast("bigint"))
-            .drop("_file", "_block", "_row"))
+    picked = raw.select(
+        *[F.col(c.name).cast("string") if c.name in raw.columns
+          else F.lit(None).cast("string").alias(c.name) for c in table.columns],
+        F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"))
+    # One row for each split, so the window stays small.
+    splits = (picked.select("_file", "_block").distinct()
+              .withColumn("_split", F.row_number().over(Window.orderBy("_file", "_block"))))
+    return (picked.join(splits, ["_file", "_block"])
+            .withColumn("line_no", F.shiftleft(F.col("_split").cast("bigint"), 33) + F.col("_row"))
+            .drop("_file", "_block", "_row", "_split"))
