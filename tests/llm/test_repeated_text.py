@@ -40,6 +40,11 @@ def test_matches_brute_force(spark, documents, prose, monkeypatch, chunk):
     assert sorted((tuple(r) for r in repeated_passages(documents(rows)).drop("spans").collect()), key=str) == expected(rows)
 
 
+def test_text_that_repeats_only_itself(spark, documents):
+    rows = [(1, "abcdefg " * 50), (2, "=" * 400), (3, "one line of a table | " * 9)]
+    assert sorted((tuple(r) for r in repeated_passages(documents(rows)).drop("spans").collect()), key=str) == expected(rows)
+
+
 def test_suffix_array_is_sorted():
     draw = random.Random(1)
     for _ in range(200):

@@ -115,19 +115,29 @@ def shares_prefix(text: np.ndarray, places: np.ndarray, length: int) -> np.ndarr
     return shared
 
 
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of each `width` neighbours."""
+    reach = 1
+    while reach * 2 <= width:
+        values = choose(values[:-reach], values[reach:])
+        reach *= 2
+    return choose(values[:len(values) - width + reach], values[width - reach:])
+
+
+def _minima(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all pieces of GRAM bytes; for each window the least of its own, its text, and whether it ends in that text."""
+    grams = np.arange(len(data) - GRAM + 1)
+    hashes = range_hashes(data, grams, grams + GRAM)
+    least = _sliding(np.minimum, hashes, LENGTH - GRAM + 1)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(least)]
+    return hashes, least, text, np.arange(len(least)) + LENGTH <= bounds[text + 1]
+
+
 def _segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first window and number of windows of each segment of several texts."""
-    grams = np.arange(max(0, len(data) - GRAM + 1))
-    least, width, full = range_hashes(data, grams, grams + GRAM), 1, LENGTH - GRAM + 1
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), grams[:0], grams[:0]
-    while width * 2 <= full:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[: len(data) - LENGTH + 1], least[full - width:])
-    # Windows that reach into the next text don't count.
-    text = np.searchsorted(bounds, np.arange(len(least)), side="right")
-    inside = np.arange(len(least)) + LENGTH <= bounds[np.minimum(text, len(bounds) - 1)]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    _, least, text, inside = _minima(data, bounds)
     new = np.ones(len(least), bool)
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     starts = np.flatnonzero(new & inside)
@@ -135,13 +145,23 @@ def _segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return least[starts], starts, counts[counts > 0]
 
 
-def _repeated_anchors(docs: DataFrame):
-    """Filter of the anchors that two segments or more have."""
+def _anchors(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Anchor hash of each place where an anchor stands; one segment has several if its text repeats itself."""
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64)
+    hashes, least, _, inside = _minima(data, bounds)
+    # An anchor is the least of some window, and so equals the greatest of its windows' minima.
+    edge = np.zeros(LENGTH - GRAM, np.uint64)
+    return hashes[_sliding(np.maximum, np.concatenate([edge, np.where(inside, least, 0), edge]), LENGTH - GRAM + 1) == hashes]
+
+
+def _repeated_anchors(docs: DataFrame) -> np.ndarray:
+    """Filter of the anchors that stand in two places or more."""
 
     def run(batches):
         for batch in batches:
             for _, _, data, bounds in text_pieces(batch.column(0)):
-                anchors, counts = np.unique(_segments(data, bounds)[0], return_counts=True)
+                anchors, counts = np.unique(_anchors(data, bounds), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], names=["anchor", "n"])
 
     counts = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
