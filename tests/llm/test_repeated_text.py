@@ -52,6 +52,10 @@ def test_suffix_array_is_sorted():
         places = suffix_array(np.frombuffer(text, np.uint8), 16)
         starts = [text[p:text.index(b"\0", p) + 1][:16] for p in places]
         assert sorted(places.tolist()) == list(range(len(text))) and starts == sorted(starts)
+        wanted = np.array([draw.random() < 0.3 for _ in text])
+        some = suffix_array(np.frombuffer(text, np.uint8), 16, wanted)
+        starts = [text[p:text.index(b"\0", p) + 1][:16] for p in some]
+        assert set(np.flatnonzero(wanted)) <= set(some.tolist()) and len(set(some.tolist())) == len(some) and starts == sorted(starts)
 
 
 def test_empty_table(spark, documents):

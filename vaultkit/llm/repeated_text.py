@@ -61,10 +61,11 @@ def _directly_sorted(text: np.ndarray, places: np.ndarray, depth: int) -> np.nda
     return places
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """Places of all suffixes, sorted by at least their first `depth` bytes.
 
-    Ends of strings must be marked by 0, which must be the last byte too.
+    Ends of strings must be marked by 0, which must be the last byte too. With a mask of `wanted` suffixes, the others
+    appear only where the order of these follows from them.
     """
     n = len(text)
     # A suffix is smaller than its successor if the next different byte is larger.
@@ -75,7 +76,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     at = change[np.minimum(following, len(change) - 1)] if len(change) else np.zeros(n - 1, np.int64)
     smaller[:-1] = found & (text[np.minimum(at + 1, n - 1)] > text[np.minimum(at, n - 1)])
     smaller[text == 0] = True  # ends come first, in any order
-    direct = _directly_sorted(text, np.flatnonzero(smaller), depth)
+    direct = np.flatnonzero(smaller)
+    if wanted is not None:
+        # The larger suffixes up to a directly sorted one follow from it; if none of them is wanted, nor is it.
+        direct = direct[np.diff(np.cumsum(wanted)[direct], prepend=0) > 0]
+    direct = _directly_sorted(text, direct, depth)
     cuts = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     result = []
@@ -220,10 +225,11 @@ def _repeats(rows: dict[str, np.ndarray], contents: list[bytes]) -> np.ndarray:
     sizes = np.array([len(c) + 1 for c in contents])
     text = np.frombuffer(b"\xff".join([*contents, b""]), np.uint8) + np.uint8(1)  # so that 0 marks the ends
     first = np.cumsum(sizes) - sizes
-    places = suffix_array(text, LENGTH)
-    row = np.repeat(np.arange(len(sizes)), sizes)[places]
-    real = places - first[row] < rows["windows"][row]
-    places, row = places[real], row[real]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    begins_window = np.arange(len(text)) - first[row] < rows["windows"][row]
+    places = suffix_array(text, LENGTH, begins_window)
+    places = places[begins_window[places]]
+    row = row[places]
     run = np.cumsum(~shares_prefix(text, places, LENGTH))
     order = np.lexsort((places, run))
     places, row, run = places[order], row[order], run[order]
