@@ -48,3 +48,11 @@ def test_one_of_each_group_stays(spark, documents, prose):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 6, 7, None]
     assert keep_one_of_each(documents([])).count() == 0
+
+
+def test_rows_with_equal_or_missing_ids_count_by_themselves(spark, documents, prose):
+    a, b, c, d = (prose(40) for _ in range(4))
+    rows = [(2, a), (3, a), (3, b), (5, b), (None, c), (None, d), (None, a), (8, None), (8, None), (None, "")]
+    kept = keep_one_of_each(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
+        [(2, a), (3, b), (None, c), (None, d), (8, None), (8, None), (None, "")], key=str)

@@ -205,11 +205,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the least id of their group, with the columns they came with; of repeated ids one row stays."""
-    groups = near_duplicates(docs, width, percent)
-    dropped = settled(groups.filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
-    twice = settled(groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("dropped_id")), "repeated-ids")
-    match = lambda other: docs["doc_id"].cast("long").eqNullSafe(other["dropped_id"])
-    special = dropped.union(twice).distinct()
-    once = docs.join(special, match(special), "left_anti")
-    return once.unionByName(docs.join(twice, match(twice), "left_semi").join(dropped, match(dropped), "left_anti").dropDuplicates(["doc_id"]))
+    """One document of each group, that with the least id, with the columns it came with.
+
+    Every row is a document of its own, whatever its id. Rows that are like no other all stay, also those with
+    null or repeated ids and those without text. In a group, null ids come after all others.
+    """
+    # Row numbers hold only for rows that are dealt the same way each time.
+    rows = settled(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), width, percent)
+    groups = settled(groups.select(F.col("doc_id").alias("row"), "component_id"), "row-groups")
+    ids = rows.select("row", F.coalesce(F.col("document.doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct("id", "row"))["row"].alias("row"))
+    dropped = settled(groups.select("row").join(first, "row", "left_anti"), "near-duplicates")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
