@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from vaultkit.llm import near_duplicates
 from vaultkit.llm.near_duplicates import keep_one_of_each
 from vaultkit.llm.near_duplicates import near_duplicates as find
@@ -56,3 +59,17 @@ def test_rows_with_equal_or_missing_ids_count_by_themselves(spark, documents, pr
     kept = keep_one_of_each(documents(rows)).collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
         [(2, a), (3, b), (None, c), (None, d), (8, None), (8, None), (None, "")], key=str)
+
+
+@pytest.mark.parametrize("documents_in_all", [1_000, 3_000_000, 50_000_000])
+def test_trees_bring_pairs_together_at_any_size(spark, documents_in_all):
+    depth, length, trees = near_duplicates.forest(documents_in_all, 80)
+    assert near_duplicates.missed(0.8, depth, length, trees) <= 1e-4
+    # Made-up signatures of pairs that agree in each token with a probability of 0.8.
+    draw, pairs = np.random.default_rng(1), 5_000
+    one = draw.integers(0, 1 << 32, (pairs, length), dtype=np.uint32)
+    other = np.where(draw.random((pairs, length)) < 0.8, one, draw.integers(0, 1 << 32, (pairs, length), dtype=np.uint32))
+    rows = [(i, s.tobytes()) for i, s in enumerate(np.concatenate([one, other]))]
+    nodes = near_duplicates._tree_nodes(spark.createDataFrame(rows, "key long, signature binary"), depth, length, trees).toPandas()
+    met = nodes.assign(pair=nodes.key % pairs).drop_duplicates().groupby(["node", "pair"]).size()
+    assert pairs - met[met > 1].index.get_level_values("pair").nunique() <= 4

@@ -1,12 +1,16 @@
 """Groups of near-duplicate documents by chosen-path similarity join.
 
 A document is the set of its shingles (neighbouring words). Its signature holds,
-for each of SIGNATURE hash functions, the shingle with the least hash. Trees of
+for each of a number of hash functions, the shingle with the least hash. Trees of
 nodes then bring alike documents together: a node picks one of these functions, or two,
 and its documents go on to the child named by their minwise token there. Two sets agree on a
 token with a probability equal to their similarity, so alike sets keep sharing
-nodes while others part within a few levels. TREES independent trees are
-walked; together they miss a pair at similarity 0.8 about once in 10,000 times.
+nodes while others part within a few levels.
+
+Trees grow deeper with the number of documents, and each then misses more pairs. `forest` therefore
+works out how many trees it takes until a pair that is just alike enough is missed
+at most once in 10,000 times (MISSED), whatever the depth. All trees share one signature, so a
+pair that agrees in few of its tokens is missed by many of them; signatures grow with the depth as well.
 
 Nodes that share documents form a cluster. Within each, the full shingle sets
 are compared exhaustively, in blocks of bounded size, and links are confirmed by the
@@ -27,15 +31,42 @@ from vaultkit.llm.bit_filter import build_filter, in_filter
 from vaultkit.llm.storage import settled
 from vaultkit.llm.tokens import LOWER, NON_SPACE, combine, mix, split_words, text_pieces
 
-SIGNATURE = 64
-TREES = 12
+#: Greatest probability that no tree brings together two sets of just the similarity asked for.
+MISSED = 1e-4
+LEAST_DEPTH = 4
+#: Hash functions for each level of a tree. Fewer need more trees, more take longer to compute.
+TOKENS_PER_LEVEL = 16
 SECOND_BRANCH = 0.25
 BLOCK = 100
 COLUMNS = 1 << 15
 #: Stands for a null id, which sorts after all others.
 _NO_ID = (1 << 63) - 1
 
-_FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
+
+def missed(similarity: float, depth: int, signature: int, trees: int) -> float:
+    """Probability that two sets of this similarity share no last node of any tree."""
+    equal = np.arange(signature + 1)
+    chance = np.array([math.comb(signature, k) * similarity**k * (1 - similarity)**(signature - k) for k in equal.tolist()])
+    # By the number of equal tokens: the probability that the sets stay together for the levels so far.
+    together = np.ones(signature + 1)
+    for _ in range(depth):
+        child = equal / signature * together
+        # The second branch is a new chance unless it picks the same token.
+        together = child + SECOND_BRANCH * (1 - 1 / signature) * child * (1 - child)
+    return float(chance @ (1 - together)**trees)
+
+
+def forest(documents: int, percent: int) -> tuple[int, int, int]:
+    """Depth of the trees, length of the signature and number of trees for so many documents."""
+    # Chance meetings stay rare when depth grows with the logarithm of the number of sets.
+    depth = max(LEAST_DEPTH, math.ceil(math.log10(documents + 1)) - 1)
+    similarity = min(percent, 99) / 100
+    # Pairs without any equal token are beyond all trees; they must be rare enough.
+    signature = max(TOKENS_PER_LEVEL * depth, math.ceil(math.log(MISSED / 10) / math.log(1 - similarity)))
+    trees = 1
+    while missed(similarity, depth, signature, trees) > MISSED:
+        trees += 1
+    return depth, signature, trees
 
 
 def _shingle_sets(column: pa.Array, width: int):
@@ -60,8 +91,9 @@ def _joined(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.cumsum(sizes) - sizes
 
 
-def shingle(docs: DataFrame, width: int) -> DataFrame:
+def shingle(docs: DataFrame, width: int, signature: int) -> DataFrame:
     """doc_id, n_shingles, key (equal for equal sets, null for the empty one) and signature of each document."""
+    factors = mix(np.arange(1, signature + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches):
         for batch in batches:
@@ -70,9 +102,9 @@ def shingle(docs: DataFrame, width: int) -> DataFrame:
             keys, signatures = [None] * len(sets), [b""] * len(sets)
             if filled:
                 shingles, starts = _joined([sets[i] for i in filled])
-                least = np.stack([np.minimum.reduceat(shingles * f, starts) >> np.uint64(32) for f in _FACTORS], 1).astype(np.uint32)
-                for i, key, signature in zip(filled, _set_keys(shingles, starts).tolist(), least):
-                    keys[i], signatures[i] = key, signature.tobytes()
+                least = np.stack([np.minimum.reduceat(shingles * f, starts) >> np.uint64(32) for f in factors], 1).astype(np.uint32)
+                for i, key, tokens in zip(filled, _set_keys(shingles, starts).tolist(), least):
+                    keys[i], signatures[i] = key, tokens.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(signatures, pa.binary())],
                 names=["doc_id", "n_shingles", "key", "signature"])
@@ -80,18 +112,18 @@ def shingle(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, key long, signature binary")
 
 
-def _tree_nodes(sets: DataFrame, depth: int) -> DataFrame:
+def _tree_nodes(sets: DataFrame, depth: int, length: int, trees: int) -> DataFrame:
     """(node, key): the last nodes of all trees that each set reaches."""
 
     def chosen(node: np.ndarray, turn: int) -> np.ndarray:
-        return (mix(node + np.uint64(turn)) % np.uint64(SIGNATURE)).astype(np.int64)
+        return (mix(node + np.uint64(turn)) % np.uint64(length)).astype(np.int64)
 
     def run(batches):
         for batch in batches:
             if not len(batch):
                 continue
-            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, SIGNATURE)
-            for tree in range(TREES):
+            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, length)
+            for tree in range(trees):
                 row = np.arange(len(signature))
                 node = np.full(len(row), mix(np.array([tree + 1], dtype=np.uint64))[0])
                 for _ in range(depth):
@@ -187,11 +219,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nothing; null ids come after all others; repeated rows belong to one group and share their verdict.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
-    shingled = settled(shingle(docs, width), "shingled")
+    depth, signature, trees = forest(docs.count(), percent)
+    shingled = settled(shingle(docs, width, signature), "shingled")
     sets = settled(shingled.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "sets")
-    # Chance meetings stay rare when depth grows with the logarithm of the number of sets.
-    nodes = _tree_nodes(sets, max(4, math.ceil(math.log10(sets.count() + 1)) - 1))
-    nodes = settled(nodes.distinct(), "nodes")
+    nodes = settled(_tree_nodes(sets, depth, signature, trees).distinct(), "nodes")
     centres = nodes.groupBy("node").agg(F.min("key").alias("centre"), F.count("*").alias("n")).filter("n > 1").select("node", "centre")
     clusters = components(nodes.join(centres, "node").select(F.col("key").alias("a"), F.col("centre").alias("b")))
     members = settled(sets.select("key", "doc_id").join(clusters.withColumnRenamed("label", "cluster"), "key"), "members")
