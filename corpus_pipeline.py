@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to a mixed, sharded training set.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written as Parquet
-and read again as the next stage's docs. All stages but the last keep the columns of documents.
+and read again as the next stage's docs. All stages keep the columns of documents; the last adds shard and slot.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and slot of every document of the mixture."""
+    """The documents of the mixture by shard and slot."""
     return sharding.assign_shards(docs, SHARDS)
 
 
@@ -52,8 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. The result is stored in one folder for each shard."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = settled(stage(spark, docs, sf_dir), name.replace(" ", "-"), *(["shard"] if stage is shard else []))
     return docs

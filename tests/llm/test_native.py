@@ -54,7 +54,11 @@ def test_mix_reaches_targets(spark, documents, odd_rows):
 
 
 def test_shards_are_even_and_keep_copies_together(spark, documents, odd_rows):
-    rows = sharding.assign_shards(documents(odd_rows), 8).collect()
+    docs = documents(odd_rows)
+    sharded = sharding.assign_shards(docs, 8)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(tuple(r)[:-2] for r in sharded.collect()) == Counter(map(tuple, docs.collect()))
+    rows = sharding.manifest(sharded).collect()
     slots = defaultdict(list)
     for r in rows:
         slots[r.shard].append(r.slot)

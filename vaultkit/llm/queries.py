@@ -46,7 +46,7 @@ def rule_votes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in 40 shards with equal numbers of rows, equal texts together."""
-    return sharding.assign_shards(table(spark, sf_dir, "documents"), 40).withColumns(
+    return sharding.manifest(sharding.assign_shards(table(spark, sf_dir, "documents"), 40)).withColumns(
         {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
 
 

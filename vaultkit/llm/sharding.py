@@ -59,17 +59,17 @@ def propagate(links: DataFrame, shards: int, capacity: float) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """A manifest of even shards; documents with equal texts are linked.
+    """The documents, brought together by shard; those with equal texts are linked.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard (from 0) and slot (place in the
-    shard, from 0 without gaps). Numbers of rows differ by one at most. A null text counts as
+    Returns the columns they came with, shard (from 0) and slot (place in the shard, from 0 without gaps), which replace
+    columns of these names. Rows are in the order of shard and slot, so that each file written from them holds a
+    stretch of one shard or of neighbouring ones. Numbers of rows differ by one at most. A null text counts as
     empty, and repeated rows are documents of their own that stay together.
     """
-    text = F.coalesce("text", F.lit(""))
-    nodes = settled(docs.select(
-        F.monotonically_increasing_id().alias("node"), F.col("doc_id").cast("long").alias("doc_id"),
-        (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("link"),
-    ), "shard-nodes")
+    # Row numbers hold only for rows that are dealt the same way each time.
+    rows = settled(docs.drop("shard", "slot").select(F.monotonically_increasing_id().alias("node"), F.struct("*").alias("document")), "shard-rows")
+    nodes = settled(rows.select("node", F.col("document.doc_id").cast("long").alias("doc_id"),
+                                F.xxhash64(F.coalesce("document.text", F.lit(""))).alias("link")), "shard-nodes")
     shared = nodes.groupBy("link").count().filter("count > 1").select("link")
     links = settled(nodes.select("node", "link").join(shared, "link", "left_semi"), "shard-links")
     total = nodes.count()
@@ -87,8 +87,17 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     surplus = F.col("place") - _lookup(quota, F.col("shard")) + _lookup(over, F.col("shard"))
     # The shard whose range of free slots holds the surplus row.
     taker = F.size(F.filter(F.array(*(F.lit(f).cast("long") for f in free[1:])), lambda f: f <= F.col("surplus")))
-    return (placed.withColumn("place", place).withColumn("surplus", F.when(~stays, surplus))
-            .withColumn("taker", F.when(F.col("surplus").isNotNull(), taker))
-            .select("doc_id", "size", "text_crc32", F.coalesce("taker", "shard").cast("int").alias("shard"),
-                    F.when(F.col("taker").isNull(), F.col("place"))
-                    .otherwise(F.col("surplus") - _lookup(free[:-1], F.col("taker")) + _lookup(have, F.col("taker"))).alias("slot")))
+    places = (placed.withColumn("place", place).withColumn("surplus", F.when(~stays, surplus))
+              .withColumn("taker", F.when(F.col("surplus").isNotNull(), taker))
+              .select("node", F.coalesce("taker", "shard").cast("int").alias("shard"),
+                      F.when(F.col("taker").isNull(), F.col("place"))
+                      .otherwise(F.col("surplus") - _lookup(free[:-1], F.col("taker")) + _lookup(have, F.col("taker"))).alias("slot")))
+    dealt = rows.join(settled(places, "shard-places"), "node").select("document.*", "shard", "slot")
+    return dealt.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
+def manifest(sharded: DataFrame) -> DataFrame:
+    """doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard and slot of sharded documents."""
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
+                          F.crc32(text).alias("text_crc32"), "shard", "slot")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from vaultkit.session import new_work_root
 
 
-def settled(df: DataFrame, label: str) -> DataFrame:
-    """The same rows, written once to the shared work folder and read from there.
+def settled(df: DataFrame, label: str, *by: str) -> DataFrame:
+    """The same rows, written once to the shared work folder (in folders by the columns `by`) and read from there.
 
     Cuts the lineage with files that outlive executors, and fixes whatever depends on how rows were dealt.
     """
     path = new_work_root(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if by else stored
 
 
 def global_positions(df: DataFrame, name: str, *order: Column) -> DataFrame:
