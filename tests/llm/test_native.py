@@ -71,6 +71,15 @@ def test_shards_are_even_and_keep_copies_together(spark, documents, odd_rows):
     assert len({r.shard for r in rows if r.text_crc32 == copies}) <= 2
 
 
+def test_groups_larger_than_a_shard_leave_others_whole(spark, documents):
+    # Made-up texts: two groups that need several shards each, one that nearly fills a shard, and pairs.
+    texts = ["large"] * 900 + ["larger"] * 1100 + ["medium"] * 240 + [f"pair {i // 2}" for i in range(2000)] + [f"single {i}" for i in range(760)]
+    shards = defaultdict(set)
+    for r in sharding.assign_shards(documents(list(enumerate(texts))), 20).collect():
+        shards[r.text].add(r.shard)
+    assert {t for t, found in shards.items() if len(found) > 1} == {"large", "larger"}
+
+
 def test_rule_counts_match_brute_force(spark, documents, odd_rows, prose):
     line = prose(12)
     texts = [line + "\n" + line + "\n \n\n" + prose(9), "a " * 50, "SHOUT!! " * 3 + "é#*| $%&<>", f"{prose(30)} {line} {prose(5)} {line}"]

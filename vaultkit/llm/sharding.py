@@ -1,26 +1,27 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents that share a link key are neighbours. Every linked document starts in
-a shard picked by hash. In each round, every link names the shard that most of
-its documents are in, and documents ask to move to the shard that their largest
-link names. A shard admits only as many as its even share has room for. Rounds
-end when nobody wants to move, or after ROUNDS.
-
-Last, documents without links fill up the shards, together with what stands over
-a shard's quota, so that the counts are exact. Links are cut only there and where
-a link alone is larger than a shard.
+Documents that share a link key are neighbours. Every linked document starts with
+the label of a shard picked by hash, and every link names the shard that most of its
+documents have as label. A shard admits links as a whole, the largest first, and only as many as
+its quota has room for. In the next round, a link that found its shard full names
+another one that has room for all its documents. Rounds end when no link that waits fits into any shard.
+
+Last, documents without links fill up the shards, together with those whose link is larger than
+a shard or fits into none as a whole, so that the counts are exact. Only such links are cut.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultkit.llm.storage import global_positions, settled
 
-ROUNDS = 6
+#: Links of about the same size are admitted in so many parts.
+PARTS = 1024
 
 
 def _lookup(values: list, place: Column) -> Column:
@@ -32,30 +33,34 @@ def _shard_counts(rows: DataFrame, column: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def propagate(links: DataFrame, shards: int, capacity: float) -> DataFrame:
-    """Rows (node, shard) of all linked nodes after label propagation over links (node, link)."""
-    rows = links.select("node").distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-    for turn in range(ROUNDS):
-        placed = links.join(rows, "node")
-        named = (placed.groupBy("link", "shard").count()
-                 .groupBy("link").agg(F.max(F.struct("count", F.pmod(F.xxhash64("link", "shard"), F.lit(1 << 30)), "shard")).alias("most"),
-                                           F.sum("count").alias("members")))
-        wish = links.join(named, "link").groupBy("node").agg(F.max("most").alias("most"), F.max_by("link", "most").alias("link"), F.max_by("members", "most").alias("members"))
-        asked = settled(rows.join(wish, "node", "left").select(
-            "node", "shard", "link", "members", F.coalesce("most.shard", "shard").alias("wish")), "shard-wishes")
-        moving = asked.filter("wish != shard")
-        arrive, leave = _shard_counts(moving, "wish", shards), _shard_counts(moving, "shard", shards)
-        if not sum(arrive):
-            return rows
-        now = _shard_counts(asked, "shard", shards)
-        room = [max(0, capacity - n + gone) for n, gone in zip(now, leave)]
-        share = F.element_at(F.array(*(F.lit(min(1.0, r / a) if a else 1.0) for r, a in zip(room, arrive))), F.col("wish") + 1)
-        # The documents of a link draw one number, so that they move together, unless they need several shards.
-        one = F.when(F.col("members") <= F.lit(capacity), F.col("link")).otherwise(F.col("node"))
-        admitted = F.pmod(F.xxhash64(one, F.lit(turn)), F.lit(1 << 30)) / float(1 << 30) < share
-        rows = settled(asked.select("node", F.when((F.col("wish") != F.col("shard")) & admitted, F.col("wish"))
-                                    .otherwise(F.col("shard")).alias("shard")), "shard-moves")
-    return rows
+def propagate(links: DataFrame, quota: list[int]) -> DataFrame:
+    """Rows (link, shard) of all links that fit into a shard as a whole, from rows (node, link) with one link for each node."""
+    label = F.pmod(F.xxhash64("node"), F.lit(len(quota))).cast("int").alias("shard")
+    labels = links.groupBy("link", label).count()
+    most = F.max(F.struct("count", F.xxhash64("link", "shard"), "shard"))["shard"]
+    waiting = settled(labels.groupBy("link").agg(F.sum("count").alias("members"), most.alias("named")), "shard-links")
+    room, homes = list(quota), []
+    while True:
+        shards = F.array(*(F.struct(F.lit(n).cast("long").alias("room"), F.lit(s).alias("shard")) for s, n in enumerate(room)))
+        fits = F.filter(shards, lambda s: s["room"] >= F.col("members"))["shard"]
+        turn = F.lit(len(homes))
+        other = F.get("fits", F.pmod(F.xxhash64("link", turn), F.greatest(F.size("fits"), F.lit(1))).cast("int"))
+        # Large links come first, as small ones find room more easily.
+        part = F.pmod(F.xxhash64("link", turn, F.lit("part")), F.lit(PARTS)) - F.floor(F.log2("members")) * PARTS
+        asked = settled(waiting.withColumn("fits", fits).filter(F.size("fits") > 0)
+                        .select("link", "members", F.when(F.array_contains("fits", F.col("named")), F.col("named")).otherwise(other).alias("named"),
+                                part.alias("part")), "shard-wishes")
+        # One row for each part of a shard's links.
+        before = Window.partitionBy("named").orderBy("part")
+        parts = asked.groupBy("named", "part").agg(F.sum("members").alias("members")).withColumn("upto", F.sum("members").over(before))
+        admitted = settled(parts.filter(F.col("upto") <= _lookup(room, F.col("named"))).select("named", "part", "members"), "shard-parts")
+        if asked.isEmpty():
+            break
+        for shard, members in admitted.groupBy("named").agg(F.sum("members")).collect():
+            room[shard] -= members
+        homes.append(asked.join(admitted.select("named", "part"), ["named", "part"], "left_semi").select("link", F.col("named").alias("shard")))
+        waiting = asked.join(admitted.select("named", "part"), ["named", "part"], "left_anti").select("link", "members", "named")
+    return reduce(DataFrame.union, homes, waiting.select("link", F.col("named").alias("shard")).limit(0))
 
 
 def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -70,15 +75,14 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     rows = settled(docs.drop("shard", "slot").select(F.monotonically_increasing_id().alias("node"), F.struct("*").alias("document")), "shard-rows")
     nodes = settled(rows.select("node", F.col("document.doc_id").cast("long").alias("doc_id"),
                                 F.xxhash64(F.coalesce("document.text", F.lit(""))).alias("link")), "shard-nodes")
-    shared = nodes.groupBy("link").count().filter("count > 1").select("link")
-    links = settled(nodes.select("node", "link").join(shared, "link", "left_semi"), "shard-links")
     total = nodes.count()
-    # Documents without links stand after the last shard, which has no quota, and so fill the free slots.
-    placed = (nodes.join(propagate(links, shards, total / shards), "node", "left")
-              .withColumn("shard", F.coalesce("shard", F.lit(shards))))
+    quota = [*(total // shards + (s < total % shards) for s in range(shards)), 0]
+    shared = nodes.groupBy("link").count().filter(F.col("count").between(2, quota[0])).select("link")
+    homes = settled(propagate(nodes.select("node", "link").join(shared, "link", "left_semi"), quota[:-1]), "shard-homes")
+    # Documents without a home stand after the last shard, which has no quota, and so fill the free slots.
+    placed = nodes.join(homes, "link", "left").withColumn("shard", F.coalesce("shard", F.lit(shards)))
     placed = global_positions(placed, "slot", F.col("shard"), F.col("link"), F.col("doc_id"), F.col("node"))
     have = _shard_counts(placed, "shard", shards + 1)
-    quota = [*(total // shards + (s < total % shards) for s in range(shards)), 0]
     starts = [0, *accumulate(have)][:-1]
     over = [0, *accumulate(max(0, h - q) for h, q in zip(have, quota))][:-1]
     free = [0, *accumulate(max(0, q - h) for h, q in zip(have, quota))]
