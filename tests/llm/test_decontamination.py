@@ -22,7 +22,7 @@ def expected(text, items):
         for i in range(len(doc) - size + 1):
             if tuple(doc[i:i + size]) in windows:
                 hit.update(range(i, i + size))
-                found.add(str(item))
+                found.update([] if item is None else [str(item)])
     return len(doc), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
 
 
@@ -31,15 +31,14 @@ def cases():
     say = lambda n: " ".join(draw.choice("ab cd ef gh é12 ij".split()) for _ in range(n))
     items = [(i, say(draw.choice([2, 4, 9, 10, 11, 30]))) for i in range(12)] + [(90, None), (91, ""), (92, "..."), (None, say(12))]
     docs = [(i, say(draw.randint(0, 60))) for i in range(60)]
-    docs += [(100, f"Start, {items[3][1].upper()}! end"), (101, None), (102, ""), (103, "x" * 100_000), (7, "ab"), (7, "ab"), (None, "cd ef")]
+    docs += [(100, f"Start, {items[3][1].upper()}! end"), (101, None), (102, ""), (103, "x" * 100_000), (7, "ab"), (7, "ab"), (None, "cd ef"), (104, f"so {items[-1][1]} on")]
     return docs, items
 
 
 def test_report_matches_brute_force(spark, documents, monkeypatch):
     docs, items = cases()
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    named = [i for i in items if i[0] is not None]
-    want = sorted(((d, *expected(t, named)) for d, t in docs), key=str)
+    want = sorted(((d, *expected(t, items)) for d, t in docs), key=str)
     for block_words in (100_000, 100):
         monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
         got = contamination_report(documents(docs), benchmark).drop("items").collect()
@@ -48,9 +47,10 @@ def test_report_matches_brute_force(spark, documents, monkeypatch):
 
 def test_removal_cuts_passages_and_keeps_the_rest(spark, documents, prose):
     item = prose(25)
-    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    unnamed = prose(15)
+    benchmark = spark.createDataFrame([(1, item), (None, unnamed)], "item_id long, text string")
     clean = prose(40)
-    docs = documents([(1, f"{clean}. {item}! {clean}"), (2, clean), (3, item), (4, None), (5, "")])
+    docs = documents([(1, f"{clean}. {item}! {clean}"), (2, clean), (3, item), (4, None), (5, ""), (6, unnamed)])
     kept = remove_contamination(docs.withColumn("carried_words", docs.doc_id), benchmark)
     assert kept.columns == [*docs.columns, "carried_words"]
     rows = {r.doc_id: r for r in kept.collect()}

@@ -38,7 +38,7 @@ class ItemAutomaton:
     runs of known words need no look.
     """
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int = WINDOW):
         self.window = window
         self.vocabulary = np.unique(np.concatenate([w for _, w in items])) if items else np.zeros(0, np.uint64)
         self.next: list[dict[int, int]] = [{}]
@@ -47,15 +47,17 @@ class ItemAutomaton:
         self.shortest = min((min(len(w), window) for _, w in coded), default=window)
         ends = [self._insert(words) for _, words in coded]
         # Items by the state of each full window, and whole short items by the state where they end.
+        # Those without an id leave an empty set, so that their words are found all the same.
         self.windows: dict[int, set[str]] = {}
         self.whole: dict[int, set[str]] = {}
         for (item, words), end in zip(coded, ends):
+            named = set() if item is None else {item}
             if len(words) < window:
-                self.whole.setdefault(end, set()).add(item)
+                self.whole.setdefault(end, set()).update(named)
             else:
                 for state, length in self.steps(words):
                     if length >= window:
-                        self.windows.setdefault(self._shortened(state), set()).add(item)
+                        self.windows.setdefault(self._shortened(state), set()).update(named)
 
     def _insert(self, words: list[int]) -> int:
         last = 0
@@ -145,10 +147,10 @@ def item_words(text: str | None) -> np.ndarray:
     return split_words(data, np.array([0, len(data)]), ALPHANUMERIC).hash
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, np.ndarray]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, np.ndarray]]]:
     """Items with their words, in blocks of at most BLOCK_WORDS words (one item at least)."""
     block, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").filter("item_id is not null")
+    rows = benchmark.select(F.col("item_id").cast("string"), "text")
     for item, text in rows.toLocalIterator():
         words = item_words(text)
         if block and size + len(words) > BLOCK_WORDS:
@@ -206,7 +208,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_hit (words inside an occurrence), items (ids as
     sorted text), items_sha256 (of the comma-joined ids) and contaminated. Null
     and empty texts have no words; repeated rows each get their row; items
-    without an id or without words match nothing.
+    without words match nothing. The words of items without an id count, but `items` can't name them.
     """
 
     def report(batch, data, bounds, words, found):
