@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, toxicity
+from vaultkit.llm import decontamination, labelled, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, token_alignment, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of every document that an earlier line is like but for one word."""
     return line_dedup.repeated_lines(table(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    return token_alignment.alignment_report(table(spark, sf_dir, "documents"))
