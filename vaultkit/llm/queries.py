@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import decontamination, labelled, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, token_alignment, toxicity
+from vaultkit.llm import decontamination, labelled, line_dedup, mixing, near_duplicates, quality_classifier, quality_rules, repeated_text, sharding, token_alignment, toxicity, web_archives
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers match in every document."""
     return token_alignment.alignment_report(table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, equal ones stored once."""
+    return web_archives.archived_pages(table(spark, sf_dir, "pages"))
