@@ -9,7 +9,7 @@ import bruteforce as bf
 from vaultkit.model import EXTRACT_TABLES, HUBS, LINKS, SATELLITES
 from vaultkit.operators import changes as ch
 from vaultkit.operators import marts
-from vaultkit.plans import jobs
+from vaultkit.plans import refresh
 from vaultkit.plans.warehouse import Warehouse
 
 
@@ -78,14 +78,14 @@ def test_satellites(built, name):
 
 def test_purchase_mart(built):
     wh, _, _, ref = built
-    got = sorted((tuple(r) for r in jobs._purchases(wh).select(*marts.PURCHASE_COLUMNS).collect()),
+    got = sorted((tuple(r) for r in refresh.purchase_rows(wh).select(*marts.PURCHASE_COLUMNS).collect()),
                  key=_key)
     assert got == bf.purchases(ref)
 
 
 def test_delivery_mart(built):
     wh, _, _, ref = built
-    got = sorted((tuple(r) for r in jobs._delivery(wh).select(*marts.DELIVERY_COLUMNS).collect()),
+    got = sorted((tuple(r) for r in refresh.delivery_rows(wh).select(*marts.DELIVERY_COLUMNS).collect()),
                  key=_key)
     assert got == bf.delivery(ref)
 
@@ -129,7 +129,7 @@ def dashboard_ref(built):
 def test_dashboards(spark, built, dashboard_ref, name):
     from vaultkit.operators import dashboards
     wh = built[0]
-    src = jobs._purchases(wh) if name in DASHBOARDS[:5] else jobs._delivery(wh)
+    src = refresh.purchase_rows(wh) if name in DASHBOARDS[:5] else refresh.delivery_rows(wh)
     got = sorted((tuple(r) for r in getattr(dashboards, name)(src).collect()), key=_key)
     assert got == dashboard_ref[name]
 

@@ -211,6 +211,10 @@ class HubSpec:
     source: str          # source table name
     key: str             # business key column, kept under the same name
 
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return (self.key,)
+
     @property
     def id_column(self) -> str:
         return f"{self.name}_id"
@@ -222,6 +226,10 @@ class LinkSpec:
     source: str
     keys: tuple[tuple[str, str], ...]   # (vault column, source column) per hub
 
+    @property
+    def key_columns(self) -> tuple[str, ...]:
+        return tuple(column for column, _ in self.keys)
+
     @property
     def id_column(self) -> str:
         return f"{self.name}_id"

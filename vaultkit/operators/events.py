@@ -41,6 +41,11 @@ def arrival_chunk(partition: F.Column, ingested_at: F.Column, width_hours: int =
     return (partition.cast("bigint") * CHUNK_PART_SCALE + hours).cast("bigint")
 
 
+def log_partition(chunk: F.Column) -> F.Column:
+    """The log partition of a slice id; snapshot rows have one of their own (-1)."""
+    return F.floor(chunk / CHUNK_PART_SCALE)
+
+
 def snapshot_events(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Ingested rows as snapshot events (op 'r', extract time, seq -1), in line order."""
     return rows.select(

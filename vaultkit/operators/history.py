@@ -26,8 +26,13 @@ def _w(keys, chunk, ordc):
 
 
 def change_points(events: DataFrame, keys, hash_col="hash_diff", ord_col="ev_ord",
-                  chunk_col="ev_chunk") -> DataFrame:
-    """Events whose hash differs from the key's previous event (the first event included)."""
+                  chunk_col="ev_chunk", part=None) -> DataFrame:
+    """Events whose hash differs from the key's previous event (the first event included).
+
+    ``part`` tells the log partition from a slice id. With it, the first event a key has in a
+    partition stays even if its hash is that of the partition before: a later batch may put
+    events between the two. The added column ``starts`` is true only for real changes.
+    """
     w = _w(keys, chunk_col, ord_col)
     local = (events
              .withColumn("_prev_h", F.lag(hash_col).over(w))
@@ -36,48 +41,49 @@ def change_points(events: DataFrame, keys, hash_col="hash_diff", ord_col="ev_ord
     per_chunk = (local.filter(F.col("_is_last"))
                  .select(*keys, chunk_col, F.col(hash_col).alias("_last_h")))
     wk = Window.partitionBy(*keys).orderBy(chunk_col)
-    carry = per_chunk.select(*keys, chunk_col, F.lag("_last_h").over(wk).alias("_carry_h"))
+    opens = (F.lit(False) if part is None else
+             ~F.lag(part(F.col(chunk_col))).over(wk).eqNullSafe(part(F.col(chunk_col))))
+    carry = per_chunk.select(*keys, chunk_col, F.lag("_last_h").over(wk).alias("_carry_h"),
+                             opens.alias("_opens"))
     prev = F.when(F.col("_rn") == 1, F.col("_carry_h")).otherwise(F.col("_prev_h"))
     return (local.join(carry, [*keys, chunk_col], "left")
-            .filter(prev.isNull() | (prev != F.col(hash_col)))
-            .drop("_prev_h", "_rn", "_is_last", "_carry_h"))
+            .withColumn("starts", prev.isNull() | (prev != F.col(hash_col)))
+            .filter(F.col("starts") | (F.col("_opens") & (F.col("_rn") == 1)))
+            .drop("_prev_h", "_rn", "_is_last", "_carry_h", "_opens"))
 
 
-def version_intervals(versions: DataFrame, keys, ts_col="source_ts", ord_col="ev_ord",
+def version_intervals(events: DataFrame, keys, ts_col="source_ts", ord_col="ev_ord",
                       chunk_col="ev_chunk") -> DataFrame:
-    """load_dts, load_end_dts and is_current for ordered versions."""
+    """load_dts, load_end_dts and is_current for the events that start a version; null for others."""
     w = _w(keys, chunk_col, ord_col)
-    local = (versions
-             .withColumn("_run_ts", F.max(ts_col).over(
+    start = F.when(F.col("starts"), F.struct(F.col(ts_col).alias("ts")))
+    window = f"OVER (PARTITION BY {', '.join([*keys, chunk_col])} ORDER BY {ord_col})"
+    local = (events.withColumn("_start", start)
+             .withColumn("_run_ts", F.max("_start.ts").over(
                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_next_ts", F.lead(ts_col).over(w))
-             .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
-             .withColumn("_rn", F.row_number().over(w)))
-    per_chunk = local.groupBy(*keys, chunk_col).agg(
-        F.max(ts_col).alias("_chunk_max"),
-        F.max(F.when(F.col("_rn") == 1, F.col(ts_col))).alias("_first_ts"))
+             .withColumn("_next", F.expr(f"lead(_start) IGNORE NULLS {window}")))
+    per_chunk = local.filter("starts").groupBy(*keys, chunk_col).agg(
+        F.max(ts_col).alias("_chunk_max"), F.min_by("_start", ord_col).alias("_first"))
     wk = Window.partitionBy(*keys).orderBy(chunk_col)
     carry = per_chunk.select(
         *keys, chunk_col,
         F.max("_chunk_max").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
-        F.lead("_first_ts").over(wk).alias("_next_first"),
-        F.lead(F.lit(1)).over(wk).isNotNull().alias("_next_chunk"))
+        F.lead("_first").over(wk).alias("_next_first"))
     load_dts = F.greatest(F.col("_run_ts"), F.col("_prior_max"))
-    has_next = F.when(F.col("_has_next"), F.lit(True)).otherwise(F.col("_next_chunk"))
-    next_ts = F.when(F.col("_has_next"), F.col("_next_ts")).otherwise(F.col("_next_first"))
+    following = F.coalesce("_next", "_next_first")
     return (local.join(carry, [*keys, chunk_col], "left")
-            .withColumn("load_dts", load_dts)
-            .withColumn("load_end_dts", F.when(has_next, F.greatest(F.col("load_dts"), next_ts)))
-            .withColumn("is_current", F.when(has_next, F.lit(0)).otherwise(F.lit(1)).cast("tinyint"))
-            .drop("_run_ts", "_next_ts", "_has_next", "_rn", "_prior_max", "_next_first",
-                  "_next_chunk"))
+            .withColumn("load_dts", F.when(F.col("starts"), load_dts))
+            .withColumn("load_end_dts", F.when(F.col("starts") & following.isNotNull(),
+                                               F.greatest(F.col("load_dts"), following["ts"])))
+            .withColumn("is_current", F.when(F.col("starts"), following.isNull().cast("tinyint")))
+            .drop("_start", "_run_ts", "_next", "_prior_max", "_next_first"))
 
 
 def type2_versions(events: DataFrame, keys, hash_col="hash_diff", ts_col="source_ts",
                    ord_col="ev_ord", chunk_col="ev_chunk") -> DataFrame:
     """Change detection followed by interval closing."""
     return version_intervals(change_points(events, keys, hash_col, ord_col, chunk_col),
-                             keys, ts_col, ord_col, chunk_col)
+                             keys, ts_col, ord_col, chunk_col).drop("starts")
 
 
 def neighbours(df: DataFrame, keys, prev_cols=(), next_cols=(), ord_col="ev_ord",

@@ -1,10 +1,9 @@
 """Data Vault loaders: hubs, links and type-2 satellites, as set operations.
 
-Each loader takes the batch's entity events (see ``vaultkit.operators.events``)
-and the stored state, and returns the rows to write. Loads are idempotent: a
-hub or link only gains keys it lacks, and a satellite ignores events at or
-below its stored current version, so replaying a batch, or splitting the log
-into batches at any point, gives the same tables.
+A batch only adds rows to a table; ``merge_*`` then makes one table of all that was added. The
+merged table depends on the events alone: a record that comes twice changes nothing, and a log
+partition may run ahead of another. Only the records of one partition must come in offset order,
+as consumers get them.
 """
 
 from __future__ import annotations
@@ -15,44 +14,56 @@ from pyspark.sql import types as T
 
 from vaultkit.functions.hashing import hash_diff, stable_id
 from vaultkit.model import (HubSpec, LinkSpec, SatelliteSpec, TABLES_BY_NAME, record_source)
-from vaultkit.operators.history import type2_versions
+from vaultkit.operators.events import log_partition
+from vaultkit.operators.history import change_points, version_intervals
 
-STORED_CHUNK = -2   # a stored current row precedes every new event of its key
 
+# -------------------------------------------------------------- hubs and links
 
-def hub_rows(events: DataFrame, spec: HubSpec, stored: DataFrame | None, batch_time) -> DataFrame:
-    """Keys not yet stored, each with the source time of its first event.
+def keyed_schema(spec: HubSpec | LinkSpec) -> T.StructType:
+    """Stored hub or link columns; the internal event order comes last."""
+    text = [spec.id_column, *spec.key_columns]
+    return T.StructType([*[T.StructField(n, T.StringType()) for n in text],
+                         T.StructField("load_dts", T.TimestampNTZType()),
+                         T.StructField("record_source", T.StringType()),
+                         T.StructField("created_at", T.TimestampNTZType()),
+                         T.StructField("ev_ord", T.DecimalType(38, 0))])
 
-    A NULL key is skipped; an empty one is a key. The per-key minimum is a hash
-    aggregate, so a key seen a billion times costs one partial row per task.
-    """
-    key = spec.key
-    first = (events.filter(F.col(key).isNotNull())
-             .groupBy(key).agg(F.min_by("source_ts", "ev_ord").alias("load_dts")))
-    if stored is not None:
-        first = first.join(stored.select(key), key, "left_anti")
-    return first.select(
-        stable_id(F.col(key)).alias(spec.id_column), key, "load_dts",
-        F.lit(record_source(spec.source)).alias("record_source"),
-        F.lit(batch_time).cast("timestamp_ntz").alias("created_at"))
 
+def key_sightings(events: DataFrame, spec: HubSpec | LinkSpec, stored: DataFrame | None,
+                  batch_time) -> DataFrame:
+    """Keys not yet stored, or seen at an earlier place of the log than stored, with that source time.
 
-def link_rows(events: DataFrame, spec: LinkSpec, stored: DataFrame | None, batch_time) -> DataFrame:
-    """Key pairs not yet stored; a row with a missing or empty key makes no link."""
-    cols = [F.col(src).alias(dst) for dst, src in spec.keys]
-    names = [dst for dst, _ in spec.keys]
-    present = None
-    for n in names:
-        cond = F.col(n).isNotNull() & (F.col(n) != "")
-        present = cond if present is None else present & cond
-    first = (events.select(*cols, "source_ts", "ev_ord").filter(present)
-             .groupBy(*names).agg(F.min_by("source_ts", "ev_ord").alias("load_dts")))
+    A hub takes every key that is not NULL; a link needs all its keys, and none empty. The first
+    event per key is a hash aggregate, so a key seen a billion times costs one row per task.
+    """
+    names = list(spec.key_columns)
+    if isinstance(spec, HubSpec):
+        seen = events.filter(F.col(spec.key).isNotNull())
+    else:
+        seen = events.select(*[F.col(src).alias(dst) for dst, src in spec.keys], "source_ts", "ev_ord")
+        for n in names:
+            seen = seen.filter(F.col(n).isNotNull() & (F.col(n) != ""))
+    first = seen.groupBy(*names).agg(F.min_by("source_ts", "ev_ord").alias("load_dts"),
+                                     F.min("ev_ord").alias("ev_ord"))
     if stored is not None:
-        first = first.join(stored.select(*names), names, "left_anti")
+        # The batch's keys are the small side, so the stored table need not move.
+        known = (stored.select(*names, F.col("ev_ord").alias("_known"))
+                 .join(first.select(*names), names, "left_semi"))
+        first = (first.join(known, names, "left")
+                 .filter(F.col("_known").isNull() | (F.col("ev_ord") < F.col("_known"))))
     return first.select(
         stable_id(*[F.col(n) for n in names]).alias(spec.id_column), *names, "load_dts",
         F.lit(record_source(spec.source)).alias("record_source"),
-        F.lit(batch_time).cast("timestamp_ntz").alias("created_at"))
+        F.lit(batch_time).cast("timestamp_ntz").alias("created_at"), "ev_ord")
+
+
+def merge_keyed(rows: DataFrame, spec: HubSpec | LinkSpec) -> DataFrame:
+    """One row per key: its first sighting."""
+    columns = keyed_schema(spec).names
+    row = F.struct(*[c for c in columns if c not in spec.key_columns])
+    return (rows.groupBy(*spec.key_columns).agg(F.min_by(row, "ev_ord").alias("_row"))
+            .select(*[F.col(c) if c in spec.key_columns else F.col("_row")[c].alias(c) for c in columns]))
 
 
 # ------------------------------------------------------------------ satellites
@@ -73,13 +84,15 @@ def satellite_schema(spec: SatelliteSpec) -> T.StructType:
                T.StructField("record_source", T.StringType()),
                T.StructField("created_at", T.TimestampNTZType()),
                T.StructField("ev_ord", T.DecimalType(38, 0)),
-               T.StructField("ev_chunk", T.LongType())]
+               T.StructField("ev_chunk", T.LongType()),
+               T.StructField("source_ts", T.TimestampNTZType())]
     return T.StructType(fields)
 
 
 def satellite_columns(spec: SatelliteSpec) -> list[str]:
     """Published satellite columns (internal ordering columns left out)."""
-    return [f.name for f in satellite_schema(spec).fields if f.name not in ("ev_ord", "ev_chunk")]
+    return [f.name for f in satellite_schema(spec).fields
+            if f.name not in ("ev_ord", "ev_chunk", "source_ts")]
 
 
 def satellite_events(events: DataFrame, spec: SatelliteSpec) -> DataFrame:
@@ -100,55 +113,25 @@ def satellite_events(events: DataFrame, spec: SatelliteSpec) -> DataFrame:
             .withColumn("hash_diff", hash_diff(attr_schema, spec.attributes)))
 
 
-def bucket_of(keys, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def satellite_additions(events: DataFrame, spec: SatelliteSpec, batch_time) -> DataFrame:
+    """The batch's events that may start a version; ``starts`` tells whether they do in this batch.
 
+    An event that repeats its key's state within one log partition can never start a version and
+    is left out. Nothing stored is read.
+    """
+    points = change_points(satellite_events(events, spec), list(spec.key_columns), part=log_partition)
+    return (points.withColumn(spec.id_column, stable_id(*[F.col(k) for k in spec.key_columns], F.col("ev_ord")))
+            .withColumn("record_source", F.lit(record_source(spec.source)))
+            .withColumn("created_at", F.lit(batch_time).cast("timestamp_ntz")))
 
-def satellite_rows(events: DataFrame, spec: SatelliteSpec, stored_current: DataFrame | None,
-                   batch_time) -> DataFrame:
-    """Versions the batch closes or creates (``is_current`` tells which).
 
-    Stored current rows of touched keys seed the history, so the batch continues
-    each key's sequence: an event equal to the current version adds nothing, a
-    different one closes it. Events at or below the stored version are replays
-    and are ignored.
-    """
-    keys = list(spec.key_columns)
-    ev = satellite_events(events, spec)
-    if stored_current is not None:
-        stored_ord = stored_current.select(*keys, F.col("ev_ord").alias("_stored_ord"))
-        ev = (ev.join(stored_ord, keys, "left")
-              .filter(F.col("_stored_ord").isNull() | (F.col("ev_ord") > F.col("_stored_ord")))
-              .drop("_stored_ord"))
-    ev = ev.withColumn("_stored", F.lit(False)).withColumn("_slice", F.col("ev_chunk"))
-    if stored_current is not None:
-        touched = ev.select(*keys).distinct()
-        seed = (stored_current.join(touched, keys, "left_semi")
-                .select(*[c for c in ev.columns
-                          if c not in ("source_ts", "ev_chunk", "_stored", "_slice")],
-                        F.col("ev_chunk").alias("_slice"),
-                        F.col("load_dts").alias("source_ts"),
-                        F.lit(STORED_CHUNK).cast("bigint").alias("ev_chunk"),
-                        F.lit(True).alias("_stored"),
-                        F.col(spec.id_column).alias("_stored_id"),
-                        F.col("created_at").alias("_stored_created"))
-                )
-        ev = (ev.withColumn("_stored_id", F.lit(None).cast("string"))
-              .withColumn("_stored_created", F.lit(None).cast("timestamp_ntz"))
-              .unionByName(seed))
-    else:
-        ev = (ev.withColumn("_stored_id", F.lit(None).cast("string"))
-              .withColumn("_stored_created", F.lit(None).cast("timestamp_ntz")))
-    versions = type2_versions(ev, keys)
-    id_col = F.coalesce(F.col("_stored_id"), stable_id(*[F.col(k) for k in keys], F.col("ev_ord")))
-    created = F.coalesce(F.col("_stored_created"), F.lit(batch_time).cast("timestamp_ntz"))
-    # the scan orders a stored row before its key's new events; it keeps its own slice
-    out = (versions
-           .withColumn("ev_chunk", F.col("_slice"))
-           .withColumn(spec.id_column, id_col)
-           .withColumn("record_source", F.lit(record_source(spec.source)))
-           .withColumn("created_at", created)
-           # a stored row that stays current is unchanged and is not rewritten
-           .filter(~(F.col("_stored") & (F.col("is_current") == 1)))
-           .select(*[f.name for f in satellite_schema(spec).fields]))
-    return out
+def with_intervals(points: DataFrame, spec: SatelliteSpec) -> DataFrame:
+    """Stored satellite rows with their validity; rows that start no version have ``is_current`` NULL."""
+    done = version_intervals(points, list(spec.key_columns))
+    return done.select(*satellite_schema(spec).names)
+
+
+def merge_satellite(rows: DataFrame, spec: SatelliteSpec) -> DataFrame:
+    """The history that all added rows of some keys make together."""
+    bare = rows.drop("load_dts", "load_end_dts", "is_current")
+    return with_intervals(change_points(bare, list(spec.key_columns), part=log_partition), spec)

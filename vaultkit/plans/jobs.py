@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from vaultkit.model import (EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NAME, USERS,
                             VAULT_TABLES, SatelliteSpec)
 from vaultkit.operators import changes as ch
-from vaultkit.operators import cohorts, dashboards, integrity, marts
+from vaultkit.operators import cohorts, dashboards, integrity
 from vaultkit.operators.events import entity_events, snapshot_event_rows
 from vaultkit.operators.ingest import conform_extract, ingest, key_violations, reject_rows
 from vaultkit.operators.mirror import mirror_table
 from vaultkit.operators.vault import satellite_columns, satellite_events
-from vaultkit.plans.store import full_refresh, replace_date_partition, upsert_by_key
+from vaultkit.plans import refresh
+from vaultkit.plans.store import upsert_by_key
 from vaultkit.plans.warehouse import Warehouse
 from vaultkit.session import apply_conf, new_work_root
 from vaultkit.sources.extracts import read_change_log, read_extract
@@ -212,12 +213,8 @@ def build_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_vault_batch(spark: SparkSession, data_dir: str,
                             cut: str = "2024-11-15 00:00:00") -> DataFrame:
     """Build from records that arrived before ``cut``, then merge the rest as a second batch."""
-    wh = Warehouse(spark, new_work_root(spark, "incremental"))
-    wh.load_extracts(data_dir)
-    log_df = read_change_log(spark, data_dir)
-    arrived = F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz")
-    wh.apply_batch(0, wh.stage_changes(log_df.filter(arrived), 0), with_snapshot=True)
-    wh.apply_batch(1, wh.stage_changes(log_df.filter(~arrived), 1), with_snapshot=False)
+    wh, (rest,) = _built_until(spark, data_dir, [cut], "incremental")
+    wh.apply_batch(1, wh.stage_changes(rest, 1), with_snapshot=False)
     spec = next(s for s in SATELLITES if s.name == "sat_order_details")
     return wh.vault_table(spec.name).select(*satellite_columns(spec))
 
@@ -231,32 +228,11 @@ def audit_vault_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ marts
 
-def _purchases(wh: Warehouse) -> DataFrame:
-    return marts.purchase_analytics(
-        wh.vault_table("lnk_order_product"), wh.current("sat_order_details"),
-        wh.vault_table("hub_product"), wh.current("sat_product_details"),
-        wh.current("sat_order_item_details"))
-
-
-def _delivery(wh: Warehouse, date_from=None, date_to=None) -> DataFrame:
-    return marts.warehouse_delivery(
-        wh.current("sat_shipment_details"), wh.vault_table("lnk_shipment_warehouse"),
-        wh.vault_table("hub_warehouse"), wh.current("sat_warehouse_details"),
-        wh.current("sat_order_details"), date_from, date_to)
-
-
 def _stored_mart(spark, data_dir, name):
-    st = _state(spark, data_dir)
     wh = warehouse(spark, data_dir)
-    if not st.get(name):
-        if name == "purchase_analytics":
-            full_refresh(_purchases(wh), f"{wh.root}/marts/purchase_analytics")
-        else:
-            (_delivery(wh).repartition("shipment_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("shipment_date").parquet(f"{wh.root}/marts/warehouse_delivery"))
-        st[name] = True
-    cols = marts.PURCHASE_COLUMNS if name == "purchase_analytics" else marts.DELIVERY_COLUMNS
-    return spark.read.parquet(f"{wh.root}/marts/{name}").select(*cols)
+    if wh.marts.built_with(name) is None:
+        refresh.build_mart(wh, name)
+    return refresh.read_mart(wh, name)
 
 
 def purchase_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,18 +247,12 @@ def warehouse_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_delivery_date(spark: SparkSession, data_dir: str, day=None,
                           run_date: str | None = "2024-12-16") -> DataFrame:
-    """Rebuild one business date (default: the run date minus one day) of the delivery mart."""
+    """Rebuild one business date (default: the run date minus one day) of the stored delivery mart."""
     from vaultkit.functions.calendar import business_date
     day = _dt.date.fromisoformat(str(day)) if day is not None else business_date(run_date)
-    wh = warehouse(spark, data_dir)
-    # the scheduled daily mart: its own date-partitioned table, so replacing a date never
-    # invalidates readers of the all-dates mart built alongside it
-    path = f"{wh.root}/marts/warehouse_delivery_daily"
-    rows = _delivery(wh, day, day).filter(F.col("shipment_date") == F.lit(day))
-    replace_date_partition(rows, path, "shipment_date", day)
-    stored = spark.read.parquet(f"{path}/shipment_date={day}")
-    log.info("delivery mart %s: %s rows", day, stored.count())
-    return stored.withColumn("shipment_date", F.lit(day)).select(*marts.DELIVERY_COLUMNS)
+    warehouse_delivery(spark, data_dir)
+    refresh.refresh_delivery_days(warehouse(spark, data_dir), [day])
+    return warehouse_delivery(spark, data_dir).filter(F.col("shipment_date") == F.lit(day))
 
 
 def upsert_purchase_analytics(spark: SparkSession, data_dir: str,
@@ -299,13 +269,55 @@ def upsert_purchase_analytics(spark: SparkSession, data_dir: str,
     staged = wh_full.staged_changes().filter(
         F.col("source_ts") < F.lit(target_before).cast("timestamp_ntz"))
     wh_old.apply_batch(0, staged, with_snapshot=True)
-    path = f"{wh_old.root}/marts/purchase_analytics"
-    target = full_refresh(_purchases(wh_old), path)
+    refresh.build_mart(wh_old, "purchase_analytics")
     batch = purchase_analytics(spark, data_dir).filter(
         F.col("purchase_date") >= F.lit(batch_from).cast("date"))
-    merged = upsert_by_key(target, batch, ["purchase_date", "product_id"])
-    out_path = f"{wh_old.root}/marts/purchase_analytics_merged"
-    return full_refresh(merged, out_path).select(*marts.PURCHASE_COLUMNS)
+    merged = upsert_by_key(refresh.read_mart(wh_old, "purchase_analytics"), batch, ["purchase_date", "product_id"])
+    wh_old.marts.replace("purchase_analytics", merged, "purchase_date", 0)
+    return refresh.read_mart(wh_old, "purchase_analytics")
+
+
+def _built_until(spark: SparkSession, data_dir: str, cuts: list[str], label: str):
+    """A fresh warehouse with the extracts and the log until the first cut, and the further slices of the log."""
+    wh = Warehouse(spark, new_work_root(spark, label))
+    wh.load_extracts(data_dir)
+    log_df, arrived = read_change_log(spark, data_dir), F.col("ingested_at")
+    edges = [None, *[F.lit(c).cast("timestamp_ntz") for c in cuts], None]
+    slices = [log_df.filter((F.lit(True) if low is None else arrived >= low) & (F.lit(True) if high is None else arrived < high))
+              for low, high in zip(edges, edges[1:])]
+    wh.apply_batch(0, wh.stage_changes(slices[0], 0), with_snapshot=True)
+    return wh, slices[1:]
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, last_run: str = "2024-12-25 00:00:00") -> DataFrame:
+    """Merge what arrived since the last run, bring both marts up to date and report the dates that changed."""
+    wh, (new,) = _built_until(spark, data_dir, [last_run], "nightly")
+    for mart in refresh.MARTS:
+        refresh.build_mart(wh, mart)
+    wh.apply_batch(1, wh.stage_changes(new, 1), with_snapshot=False)
+    return refresh.refresh_marts(wh)
+
+
+def compact_vault(spark: SparkSession, data_dir: str, cuts=("2024-11-01 00:00:00", "2024-12-01 00:00:00")) -> DataFrame:
+    """Feed a vault in batches, compact it, and describe every table with its files before and after."""
+    wh = Warehouse(spark, new_work_root(spark, "compact"))
+    wh.load_extracts(data_dir)
+    wh.apply_batch(0, None, with_snapshot=True)
+    log_df, arrived = read_change_log(spark, data_dir), F.col("ingested_at")
+    edges = [F.lit(c).cast("timestamp_ntz") for c in cuts]
+    for i in range(len(edges) + 1):
+        part = log_df if i == 0 else log_df.filter(arrived >= edges[i - 1])
+        part = part if i == len(edges) else part.filter(arrived < edges[i])
+        wh.apply_batch(i + 1, wh.stage_changes(part, i + 1), with_snapshot=False)
+    before = {t: wh.store.files(t) for t in VAULT_TABLES}
+    wh.store.compact()
+    files = spark.createDataFrame([(t, n, wh.store.files(t)) for t, n in before.items()], "tbl string, files_before long, files_after long")
+    spans = None
+    for t in VAULT_TABLES:
+        span = wh.vault_table(t).agg(F.min("load_dts").alias("first_load_dts"), F.max("load_dts").alias("last_load_dts")).withColumn("tbl", F.lit(t))
+        spans = span if spans is None else spans.unionByName(span)
+    return vault_summary(wh).join(spans, "tbl").join(files, "tbl").select(
+        "tbl", "row_count", "key_count", "current_count", "first_load_dts", "last_load_dts", "files_before", "files_after")
 
 
 def export_purchase_analytics(spark: SparkSession, data_dir: str, url: str | None = None,

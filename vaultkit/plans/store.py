@@ -1,41 +1,54 @@
 """Where vault and mart tables live, and how a batch writes them.
 
 Parquet tables cannot be updated in place, and Spark refuses to overwrite a
-table it is reading. The write convention here keeps every write a plain
-Parquet write that a retry can safely repeat:
-
-- Hubs and links are folders partitioned by batch id; a batch writes only keys
-  the table lacks. Everything is found by path, so a new process or another
-  cluster can go on with a stored vault.
-- A satellite is a folder partitioned by ``batch_id``, ``state`` (closed or
-  current) and ``bucket`` (a hash of the key). A batch writes, in one job, the
-  versions it closed or created and the current rows of the buckets it touched.
-  Readers take every closed version up to the last committed batch and, per
-  bucket, the current rows of the latest batch that wrote that bucket.
-- A commit log row (table, batch id, buckets written) is appended after each
-  table write; a batch id already in the log is skipped, which makes replays
-  and retried stream batches harmless.
-- Marts: a full refresh overwrites the table; the delivery mart is partitioned
-  by date and a daily run overwrites only its date's partition.
+table it is reading. So every write of the vault goes to a folder of its own:
+
+- A table's first batch, or its last compaction, is its *base*: the finished
+  rows, satellites with their validity intervals and split by state, so that
+  readers of current rows skip the closed ones.
+- Each later batch adds a folder with its own rows only. Readers merge them:
+  keys that no later batch touched come straight from the base, the few others
+  are put together anew from all their rows (``vaultkit.operators.vault``).
+- A log names the folders that count. One append per batch or compaction makes
+  all its tables visible at once; folders of a run that stopped before are
+  never read. A batch id that is in the log is skipped, so replays and retried
+  stream batches change nothing. Batch ids must rise.
+- ``compact`` writes each table's merged rows as its new base and starts a new
+  log generation. Readers that hold the old folders can finish; the storage's
+  own clean-up rules may remove those folders later.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultkit.model import HUBS, LINKS, SPECS_BY_NAME, HubSpec, LinkSpec, SatelliteSpec
-from vaultkit.operators.vault import satellite_schema
+from vaultkit.model import SPECS_BY_NAME, VAULT_TABLES, SatelliteSpec
+from vaultkit.operators.vault import (key_sightings, keyed_schema, merge_keyed, merge_satellite,
+                                      satellite_additions, satellite_schema, with_intervals)
 
 log = logging.getLogger("vaultkit")
 
-COMMIT_SCHEMA = T.StructType([
+LOG_SCHEMA = T.StructType([
     T.StructField("tbl", T.StringType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("rows", T.LongType())])
+    T.StructField("folder", T.StringType()), T.StructField("generation", T.IntegerType())])
+
+# Tables written at the same time: their jobs are small next to a cluster.
+WRITERS = 4
+
+
+class Addition(NamedTuple):
+    """One batch's rows of a table; no folder if the batch brought none."""
+
+    batch_id: int
+    folder: str | None
 
 
 def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -48,173 +61,175 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def in_parallel(work, items) -> list:
+    """Run ``work`` for each item from a few threads; the first fault is raised."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return list(pool.map(work, items))
+
+
 class VaultStore:
     """The vault tables of one warehouse root."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        """Open the vault at ``root``. One that is stored there keeps its own number of buckets."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        stored = read_if_written(spark, f"{self.root}/_layout", "buckets int")
-        if stored is None:
-            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{self.root}/_layout")
-        self.buckets = buckets if stored is None else stored.first()["buckets"]
-        self._commit_rows = None
-        self._pending = []
-
-    # ------------------------------------------------------------ commit log
-    @property
-    def _commit_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> list[tuple]:
-        """The commit log, read once per store object and kept in step with its own commits."""
-        if self._commit_rows is None:
-            written = read_if_written(self.spark, self._commit_path, COMMIT_SCHEMA)
-            rows = written.collect() if written is not None else []
-            self._commit_rows = [(r["tbl"], r["batch_id"], list(r["buckets"] or [])) for r in rows]
-        return self._commit_rows
+        self.generation = 0
+        self._additions: dict[str, list[Addition]] = {}
+        self._pending: list[tuple] = []
+        self._open()
+
+    # ------------------------------------------------------------------- log
+    def _open(self) -> None:
+        """Read which folders count: one row per table and batch since the last compaction."""
+        written = read_if_written(self.spark, f"{self.root}/_log", LOG_SCHEMA)
+        if written is None:
+            return
+        self.generation = written.agg(F.max("generation")).first()[0] or 0
+        for r in written.filter(F.col("generation") == self.generation).orderBy("batch_id").collect():
+            self._additions.setdefault(r["tbl"], []).append(Addition(r["batch_id"], r["folder"]))
 
     def committed(self, tbl: str, batch_id: int) -> bool:
-        return any(t == tbl and b == batch_id for t, b, _ in self._log())
+        """Whether the table has this batch; a compacted table has every batch up to its last one."""
+        had = self._additions.get(tbl, [])
+        return any(a.batch_id == batch_id for a in had) or bool(had and batch_id <= had[0].batch_id)
 
-    def last_batch(self, tbl: str | None = None) -> int | None:
-        ids = [b for t, b, _ in self._log() if tbl is None or t == tbl]
-        return max(ids) if ids else None
+    def last_batch(self, tbl: str) -> int | None:
+        return max((a.batch_id for a in self._additions.get(tbl, [])), default=None)
 
-    def _commit(self, tbl: str, batch_id: int, buckets, rows: int | None) -> None:
-        """Record a table's batch; the log file is written once per batch by ``flush_commits``.
-
-        A batch whose commits never reach the file is simply recomputed: its
-        satellite folders are overwritten and hub or link keys already appended
-        are not appended again.
-        """
-        self._log().append((tbl, int(batch_id), list(buckets or [])))
-        self._pending.append((tbl, int(batch_id), buckets, rows))
-
-    def mark_empty(self, tbl: str, batch_id: int) -> None:
-        """Record a batch that brought nothing for a table (no folder is written)."""
-        self._commit(tbl, batch_id, [], 0)
-
-    def flush_commits(self) -> None:
+    def commit(self) -> None:
+        """Make the batch's tables visible, all at once."""
         if not self._pending:
             return
-        df = self.spark.createDataFrame(self._pending, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._commit_path)
+        (self.spark.createDataFrame(self._pending, LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_log"))
+        for tbl, batch_id, folder, _ in self._pending:
+            self._additions.setdefault(tbl, []).append(Addition(batch_id, folder))
         log.info("committed %s table batches", len(self._pending))
         self._pending = []
 
-    # ------------------------------------------------------- hubs and links
-    def read_keyed(self, tbl: str) -> DataFrame | None:
-        """A hub or link as of its committed batches, or None before its first."""
-        batches = sorted({b for t, b, written in self._log() if t == tbl and written})
-        if not batches:
-            return None
-        return (self.spark.read.option("basePath", self._path(tbl))
-                .parquet(*[f"{self._path(tbl)}/batch_id={b}" for b in batches]).drop("batch_id"))
-
-    def append_keyed(self, tbl: str, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's new keys of a hub or link; a repeated batch replaces its own folder only."""
-        rows.write.mode("overwrite").parquet(f"{self._path(tbl)}/batch_id={batch_id}")
-        self._commit(tbl, batch_id, [0], None)
+    # --------------------------------------------------------------- writing
+    def add(self, tbl: str, events: DataFrame | None, batch_id: int, batch_time) -> None:
+        """Write what a batch's events add to a table; visible after ``commit``."""
+        if self.committed(tbl, batch_id):
+            return
+        if events is None:
+            self._pending.append((tbl, batch_id, None, self.generation))
+            return
+        spec, first = SPECS_BY_NAME[tbl], self._folders(tbl) == []
+        if isinstance(spec, SatelliteSpec):
+            rows = satellite_additions(events, spec, batch_time)
+            if first:
+                rows = with_intervals(rows, spec)
+            else:
+                rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                     for f in satellite_schema(spec).fields])
+        else:
+            rows = key_sightings(events, spec, None if first else self._rows(tbl), batch_time)
+        self._pending.append((tbl, batch_id, self._write(tbl, rows), self.generation))
+
+    def _write(self, tbl: str, rows: DataFrame) -> str:
+        """Write rows to a new folder of the table, in parts of a size that Spark chooses."""
+        folder = uuid.uuid4().hex
+        writer = rows.hint("rebalance")
+        if isinstance(SPECS_BY_NAME[tbl], SatelliteSpec):
+            state = (F.when(F.col("is_current") == 1, "current").when(F.col("is_current") == 0, "closed")
+                     .otherwise("other"))
+            writer.withColumn("state", state).write.partitionBy("state").parquet(f"{self.root}/{tbl}/load={folder}")
+        else:
+            writer.write.parquet(f"{self.root}/{tbl}/load={folder}")
+        return folder
+
+    # --------------------------------------------------------------- reading
+    def _folders(self, tbl: str) -> list[str]:
+        return [a.folder for a in self._additions.get(tbl, []) if a.folder]
+
+    def _schema(self, tbl: str) -> T.StructType:
+        spec = SPECS_BY_NAME[tbl]
+        if isinstance(spec, SatelliteSpec):
+            return T.StructType(satellite_schema(spec).fields + [T.StructField("state", T.StringType())])
+        return keyed_schema(spec)
+
+    def _read(self, tbl: str, folders: list[str], columns=None) -> DataFrame:
+        """Rows of some folders as one relation, so a plan does not grow with the number of batches."""
+        schema = self._schema(tbl)
+        if columns is not None:
+            schema = T.StructType([f for f in schema.fields if f.name in columns])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        table = f"{self.root}/{tbl}"
+        return (self.spark.read.schema(schema).option("basePath", table)
+                .parquet(*[f"{table}/load={f}" for f in folders]).select(*schema.names))
 
-    # ------------------------------------------------------------ satellites
-    def _path(self, tbl: str) -> str:
-        return f"{self.root}/{tbl}"
+    def _rows(self, tbl: str) -> DataFrame:
+        return self._read(tbl, self._folders(tbl))
 
-    def read_satellite(self, tbl: str, current_only: bool = False,
-                       buckets: list[int] | None = None) -> DataFrame:
-        """Closed versions of every committed batch plus the latest current rows per bucket.
+    def merged(self, tbl: str, state: str | None = None) -> DataFrame:
+        """The table that its base and all later batches make, with all internal rows and columns.
 
-        With ``buckets``, only the current rows of those buckets are read.
-        """
-        spec = SPECS_BY_NAME[tbl]
-        schema = satellite_schema(spec)
-        entries = [(b, bk) for t, b, bk in self._log() if t == tbl]
-        if not entries:
-            return self.spark.createDataFrame([], schema)
-        latest = {}
-        for b, bks in entries:
-            for k in bks:
-                latest[k] = max(b, latest.get(k, b))
-        if buckets is not None:
-            wanted = set(buckets)
-            latest = {k: b for k, b in latest.items() if k in wanted}
-        if not latest:   # only empty batches so far, or none of the buckets asked for
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
-                                             T.StructField("state", T.StringType()),
-                                             T.StructField("bucket", T.IntegerType())])
-        df = self.spark.read.schema(full).parquet(self._path(tbl))
-        pairs = [f"{k}:{b}" for k, b in latest.items()]
-        cond = (F.col("state") == "current") & F.concat_ws(
-            ":", F.col("bucket"), F.col("batch_id")).isin(pairs)
-        if not current_only:
-            cond = cond | ((F.col("state") == "closed")
-                           & F.col("batch_id").isin(sorted({b for b, _ in entries})))
-        return df.filter(cond).select(*schema.names)
-
-    def write_satellite(self, tbl: str, rows: DataFrame, batch_id: int, bucket_expr) -> None:
-        """One write of the batch's closed and new current versions plus the touched buckets' other current rows.
-
-        A bucket is touched when the batch gives one of its keys a new current
-        row; the bucket's other current rows are carried into the new batch
-        folder. Which buckets were written is read back from the folder's
-        partition listing.
+        With ``state``, only those rows of the base are read where no later batch touched the key.
         """
-        spec: SatelliteSpec = SPECS_BY_NAME[tbl]
+        spec, folders = SPECS_BY_NAME[tbl], self._folders(tbl)
+        chosen = lambda df: df.filter(F.col("state") == state) if state else df
+        base = self._read(tbl, folders[:1])
+        if len(folders) < 2:
+            return chosen(base)
         keys = list(spec.key_columns)
-        rows = rows.withColumn("bucket", bucket_expr).withColumn(
-            "state", F.when(F.col("is_current") == 1, F.lit("current")).otherwise(F.lit("closed")))
-        out = rows
-        if self.last_batch(tbl) is not None:
-            new_current = rows.filter(F.col("state") == "current")
-            kept = (self.read_satellite(tbl, current_only=True).withColumn("bucket", bucket_expr)
-                    .join(new_current.select("bucket").distinct(), "bucket", "left_semi")
-                    .join(new_current.select(*keys), keys, "left_anti")
-                    .withColumn("state", F.lit("current")))
-            out = rows.unionByName(kept)
-        path = f"{self._path(tbl)}/batch_id={batch_id}"
-        # Brought together by bucket, each bucket gets a file or two and not one from every task.
-        out.repartition("state", "bucket").write.mode("overwrite").partitionBy("state", "bucket").parquet(path)
-        written = (self.spark.read.schema("hash_diff string, state string, bucket int").parquet(path)
-                   .filter(F.col("state") == "current")
-                   .select("bucket").distinct().collect())
-        self._commit(tbl, batch_id, sorted(r[0] for r in written), None)
-
-    # ------------------------------------------------------------- reading
-    def read(self, tbl: str) -> DataFrame:
-        spec = SPECS_BY_NAME[tbl]
+        touched = self._read(tbl, folders[1:], keys).distinct()
+        later = self._read(tbl, folders).join(touched, keys, "left_semi")
         if isinstance(spec, SatelliteSpec):
-            return self.read_satellite(tbl)
-        df = self.read_keyed(tbl)
-        if df is None:
-            raise KeyError(f"{tbl} has not been built")
-        return df
+            anew = merge_satellite(later.drop("state"), spec).withColumn(
+                "state", F.when(F.col("is_current") == 1, "current").when(F.col("is_current") == 0, "closed").otherwise("other"))
+        else:
+            anew = merge_keyed(later, spec)
+        untouched = chosen(base).join(touched, keys, "left_anti")
+        return untouched.unionByName(chosen(anew))
+
+    def keys_since(self, tbl: str, batch_id: int) -> DataFrame | None:
+        """Keys that batches after ``batch_id`` added rows for; None if a compaction has folded such a batch in."""
+        had = self._additions.get(tbl, [])
+        base = next((a for a in had if a.folder), None)
+        if base is not None and base.batch_id > batch_id:
+            return None
+        later = [a.folder for a in had if a.folder and a.batch_id > batch_id]
+        return self._read(tbl, later, SPECS_BY_NAME[tbl].key_columns).distinct()
 
+    def read_satellite(self, tbl: str, current_only: bool = False) -> DataFrame:
+        """A satellite's versions, or only the current one of each key."""
+        rows = self.merged(tbl, "current") if current_only else self.merged(tbl).filter(F.col("is_current").isNotNull())
+        return rows.select(*satellite_schema(SPECS_BY_NAME[tbl]).names)
 
-# ----------------------------------------------------------------- mart writes
+    def read(self, tbl: str) -> DataFrame:
+        """A vault table as of its committed batches."""
+        if tbl not in self._additions:
+            raise KeyError(f"{tbl} has not been built")
+        if isinstance(SPECS_BY_NAME[tbl], SatelliteSpec):
+            return self.read_satellite(tbl)
+        return self.merged(tbl).select(*keyed_schema(SPECS_BY_NAME[tbl]).names).drop("ev_ord")
 
-def full_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace a whole table; returns the table as stored. Logs the row count."""
-    df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    log.info("refreshed %s: %s rows", path, stored.count())
-    return stored
+    # ------------------------------------------------------------ compaction
+    def files(self, tbl: str) -> int:
+        """Data files that a reader of the table opens."""
+        return len(self._rows(tbl).inputFiles())
 
+    def compact(self) -> None:
+        """Write every table's merged rows as its new base; a run that stops before the end changes nothing."""
+        built = [t for t in VAULT_TABLES if t in self._additions]
+        folders = in_parallel(lambda t: self._write(t, self.merged(t).drop("state")) if self._folders(t) else None, built)
+        self._pending = [(t, self.last_batch(t), f, self.generation + 1) for t, f in zip(built, folders)]
+        self._additions, self.generation = {}, self.generation + 1
+        self.commit()
 
-def replace_date_partition(df: DataFrame, path: str, date_column: str, day) -> None:
-    """Overwrite exactly one date's partition; no rows leaves the partition empty.
 
-    The partition is named explicitly, so other dates are never touched and an
-    empty result still clears the stale rows.
-    """
-    target = f"{path}/{date_column}={day}"
-    df.drop(date_column).write.mode("overwrite").parquet(target)
+# ----------------------------------------------------------------- mart writes
 
+def upsert_by_key(target: DataFrame, batch: DataFrame, keys, latest_by: str | None = None) -> DataFrame:
+    """Rows of the batch replace target rows with the same key (NULL-safe); new keys are added.
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
-    """Rows of the batch replace target rows with the same key (NULL-safe); new keys are added."""
+    If the batch may have several rows per key, ``latest_by`` names the column whose highest value wins.
+    """
+    if latest_by is not None:
+        batch = (batch.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), latest_by).alias("_row"))
+                 .select("_row.*"))
     cond = None
     for k in keys:
         c = target[k].eqNullSafe(batch[k])

@@ -2,11 +2,11 @@
 
 A warehouse has one root folder:
 
-    <root>/source/<table>          typed source tables (with line_no)
-    <root>/quarantine/extracts     rejected extract fields
+    <root>/source/<table>          typed source tables (with line_no), one folder per delivery
+    <root>/quarantine/             rejected extract fields and undecodable change records
     <root>/changes/batch_id=<b>    decoded change log, partitioned by table_name
     <root>/vault/<table>            vault tables (see ``vaultkit.plans.store``)
-    <root>/marts/<mart>            marts
+    <root>/marts/<mart>            marts (see ``vaultkit.plans.mart_store``)
 
 Each job reads its inputs, writes its outputs once, and can be re-run.
 """
@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +24,8 @@ from vaultkit.model import EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NA
 from vaultkit.operators import changes as ch
 from vaultkit.operators.events import entity_events
 from vaultkit.operators.ingest import ingest
-from vaultkit.operators.vault import (bucket_of, hub_rows, link_rows, satellite_events,
-                                      satellite_rows)
-from vaultkit.plans.store import VaultStore
+from vaultkit.plans.mart_store import MartStore
+from vaultkit.plans.store import VaultStore, in_parallel, read_if_written
 from vaultkit.sources.extracts import CHANGE_LOG_SCHEMA, read_change_log, read_extract
 
 
@@ -36,39 +34,65 @@ def read_change_log_schema():
 
 log = logging.getLogger("vaultkit")
 
+# Each wave's tables only refer to tables of the waves before.
+LOAD_WAVES = (("users", "products", "warehouses", "pickup_points"), ("user_addresses", "orders"),
+              ("order_items", "shipments"))
+
 
 class Warehouse:
     """Paths and jobs of one warehouse root."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        if buckets is None:
-            buckets = max(4, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-        self.store = VaultStore(spark, f"{self.root}/vault", buckets)
+        self.store = VaultStore(spark, f"{self.root}/vault")
+        self.marts = MartStore(spark, f"{self.root}/marts")
 
     # ------------------------------------------------------------- sources
     def source_path(self, table: str) -> str:
         return f"{self.root}/source/{table}"
 
     def load_extracts(self, data_dir: str, tables=EXTRACT_TABLES) -> list[tuple[str, DataFrame]]:
-        """Ingest extracts, parents first; returns each table's line counts (one row each)."""
-        counts = []
-        for t in tables:
-            rows, rejects, conformed = ingest(read_extract(self.spark, data_dir, t), t)
-            rows.write.mode("overwrite").parquet(self.source_path(t.name))
-            rejects.write.mode("overwrite").parquet(f"{self.root}/quarantine/extracts/{t.name}")
-            written = self.source_rows(t).agg(F.count(F.lit(1))).scalar()
-            read = conformed.agg(F.count(F.lit(1)).alias("lines_read"),
-                                 F.count_if(F.size("rejects") == 0).alias("accepted"))
-            counts.append((t.extract_name, read.select("*", written.alias("written"))))
-            log.info("loaded %s", t.name)
-        return counts
-
-    def source_rows(self, table: str | SourceTable) -> DataFrame:
+        """Load a data folder's extracts as one delivery; returns each table's line counts (one row each)."""
+        return self.load_delivery({t.name: read_extract(self.spark, data_dir, t) for t in tables})
+
+    def load_delivery(self, extracts: dict[str, DataFrame], delivery: int = 1) -> list[tuple[str, DataFrame]]:
+        """Add a delivery of extracts to the source tables, parents before children.
+
+        Stored rows stay as they are. A table with a business key only gains keys that it lacks;
+        order items have none and keep every accepted line. A delivery that a table already has is
+        not loaded again. Rejected fields go to the quarantine with their line and reason.
+        """
+        counts = {}
+        for wave in LOAD_WAVES:
+            chosen = [t for t in EXTRACT_TABLES if t.name in wave and t.name in extracts]
+            counts |= zip(chosen, in_parallel(lambda t: self._load(t, extracts[t.name], delivery), chosen))
+        return [(t.extract_name, counts[t]) for t in EXTRACT_TABLES if t in counts]
+
+    def _load(self, t: SourceTable, raw: DataFrame, delivery: int) -> DataFrame:
+        rows, rejects, conformed = ingest(raw, t)
+        path, schema = f"{self.source_path(t.name)}/delivery={delivery}", self._source_schema(t)
+        if read_if_written(self.spark, path, schema) is None:
+            stored = read_if_written(self.spark, self.source_path(t.name), schema)
+            if stored is not None and t.business_key:
+                rows = rows.join(stored.select(t.business_key), t.business_key, "left_anti")
+            rejects.write.mode("overwrite").parquet(f"{self.root}/quarantine/extracts/{t.name}/delivery={delivery}")
+            rows.select(*schema.names).write.parquet(path)
+        written = self.spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1))).scalar()
+        read = conformed.agg(F.count(F.lit(1)).alias("lines_read"),
+                             F.count_if(F.size("rejects") == 0).alias("accepted"))
+        log.info("loaded %s", t.name)
+        return read.select("*", written.alias("written"))
+
+    def _source_schema(self, t: SourceTable) -> T.StructType:
+        return T.StructType([T.StructField("line_no", T.LongType()), *t.schema.fields])
+
+    def source_rows(self, table: str | SourceTable, with_delivery: bool = False) -> DataFrame:
+        """A source table's rows from all deliveries."""
         t = TABLES_BY_NAME[table] if isinstance(table, str) else table
-        schema = T.StructType([T.StructField("line_no", T.LongType()), *t.schema.fields])
-        return self.spark.read.schema(schema).parquet(self.source_path(t.name))
+        schema = self._source_schema(t).add("delivery", T.IntegerType())
+        rows = self.spark.read.schema(schema).parquet(self.source_path(t.name))
+        return rows if with_delivery else rows.drop("delivery")
 
     # ----------------------------------------------------------- change log
     def changes_path(self, batch_id: int) -> str:
@@ -79,7 +103,14 @@ class Warehouse:
         staged = ch.decode_records(ch.source_records(log_records))
         self._staged_schema = staged.schema
         staged.write.mode("overwrite").partitionBy("table_name").parquet(self.changes_path(batch_id))
-        return self._read_staged(self.changes_path(batch_id))
+        stored = self._read_staged(self.changes_path(batch_id))
+        ch.quarantined(stored).write.mode("overwrite").parquet(f"{self.root}/quarantine/changes/batch_id={batch_id}")
+        return stored
+
+    def quarantined_changes(self) -> DataFrame:
+        """Change records that could not be decoded; one that came in several batches appears once."""
+        return (self.spark.read.schema("topic string, partition int, offset long, reason string, value string")
+                .parquet(f"{self.root}/quarantine/changes").distinct())
 
     def _read_staged(self, path: str) -> DataFrame:
         schema = getattr(self, "_staged_schema", None)
@@ -98,52 +129,22 @@ class Warehouse:
                     batch_time=None) -> None:
         """Load one batch of events into all 21 vault tables (one write per table).
 
-        A table that already committed this batch id is skipped, so a retried or
-        replayed batch changes nothing.
+        Readers see the batch in all tables at once, after the last write. A batch id that a table
+        already has is skipped, so a retried or replayed batch changes nothing.
         """
         batch_time = batch_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        store = self.store
+        work = []
         for t in EXTRACT_TABLES:
             snap = self.source_rows(t) if with_snapshot else None
             changes = ch.table_changes(staged, t) if staged is not None else None
             if snap is None and changes is None:
                 continue
-            if snap is None and changes.isEmpty():
-                # nothing for this table in the batch: record the batch as applied
-                for name in [x.name for x in (*HUBS, *LINKS, *SATELLITES) if x.source == t.name]:
-                    if not store.committed(name, batch_id):
-                        store.mark_empty(name, batch_id)
-                continue
-            events = entity_events(snap, changes, t)
-            for spec in [h for h in HUBS if h.source == t.name]:
-                if not store.committed(spec.name, batch_id):
-                    store.append_keyed(spec.name, hub_rows(events, spec, store.read_keyed(spec.name),
-                                                           batch_time), batch_id)
-            for spec in [lk for lk in LINKS if lk.source == t.name]:
-                if not store.committed(spec.name, batch_id):
-                    store.append_keyed(spec.name, link_rows(events, spec, store.read_keyed(spec.name),
-                                                            batch_time), batch_id)
-            for spec in [s for s in SATELLITES if s.source == t.name]:
-                if store.committed(spec.name, batch_id):
-                    continue
-                prior = None
-                if store.last_batch(spec.name) is not None:
-                    # stored current rows are needed only for keys this batch touches
-                    keys = list(spec.key_columns)
-                    touched = [r[0] for r in satellite_events(events, spec)
-                               .select(bucket_of(keys, store.buckets)).distinct().collect()]
-                    prior = store.read_satellite(spec.name, current_only=True, buckets=touched)
-                # The batch's versions feed both the write and the choice of buckets
-                # to carry over, so they are computed once and kept (spilling to disk).
-                rows = satellite_rows(events, spec, prior, batch_time).persist(
-                    StorageLevel.MEMORY_AND_DISK)
-                try:
-                    store.write_satellite(spec.name, rows, batch_id,
-                                          bucket_of(list(spec.key_columns), store.buckets))
-                finally:
-                    rows.unpersist()
-            log.info("vault batch %s applied for %s", batch_id, t.name)
-        store.flush_commits()
+            nothing = snap is None and changes.isEmpty()
+            events = None if nothing else entity_events(snap, changes, t)
+            work += [(spec.name, events) for spec in (*HUBS, *LINKS, *SATELLITES) if spec.source == t.name]
+        in_parallel(lambda w: self.store.add(*w, batch_id, batch_time), work)
+        self.store.commit()
+        log.info("vault batch %s applied", batch_id)
 
     def build(self, data_dir: str, batch_time=None) -> None:
         """Full build: extracts as snapshot plus the whole change log, as batch 0."""
@@ -151,6 +152,10 @@ class Warehouse:
         staged = self.stage_changes(read_change_log(self.spark, data_dir), 0)
         self.apply_batch(0, staged, with_snapshot=True, batch_time=batch_time)
 
+    def last_batch(self) -> int | None:
+        """The last batch that the vault has."""
+        return self.store.last_batch("hub_user")
+
     def vault_table(self, name: str) -> DataFrame:
         return self.store.read(name)
 

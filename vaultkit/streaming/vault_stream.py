@@ -18,7 +18,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultkit.operators import changes as ch
 from vaultkit.plans.warehouse import Warehouse
 from vaultkit.sources.extracts import CHANGE_LOG_SCHEMA
 
@@ -52,8 +51,6 @@ class VaultBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         vault_batch = batch_id + 1
         staged = self.wh.stage_changes(batch, vault_batch)
-        (ch.quarantined(staged).write.mode("overwrite")
-         .parquet(f"{self.wh.root}/quarantine/changes/batch_id={vault_batch}"))
         self.wh.apply_batch(vault_batch, staged, with_snapshot=False)
         log.info("stream batch %s applied", batch_id)
 
@@ -71,10 +68,3 @@ def start_vault_stream(wh: Warehouse, changes: DataFrame, checkpoint: str,
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
-
-
-def quarantine_table(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Records the stream set aside; a record replayed after a restart appears once."""
-    return (spark.read.parquet(f"{wh.root}/quarantine/changes")
-            .select("topic", "partition", "offset", "reason", "value")
-            .distinct())
