@@ -145,8 +145,9 @@ def test_a_second_delivery_adds_only_new_keys(spark, folder):
 
 def test_text_after_a_json_object_is_set_aside(spark):
     records = [("shop.public.orders", 0, i, None, v) for i, v in enumerate(
-        ['{"order_id": 1}', '{"order_id": 1} trailing', '{"order_id": 2}}', '{"order_id": 1},{"order_id": 2}'])]
+        ['{"order_id": 1}', '{"order_id": 1} trailing', '{"order_id": 2}}', '{"order_id": 1},{"order_id": 2}',
+         '{"order_id": 1}]', '{"order_id": 1}] trailing ['])]
     log = spark.createDataFrame(records, "topic string, partition int, offset bigint, msg_key string, value string").withColumn(
         "ingested_at", F.lit("2024-10-01").cast("timestamp_ntz"))
     got = decode_records(log).orderBy("offset").collect()
-    assert [r["reason"] for r in got] == [None, "not_json", "not_json", "not_json"]
+    assert [r["reason"] for r in got] == [None] + ["not_json"] * 5

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultkit.functions.parsing import INTEGER_RE, epoch_ntz, parse_wire_value
-from vaultkit.model import SOURCE_TABLES, SOURCE_TOPICS, TABLES_BY_NAME, SourceTable
+from vaultkit.model import COORD, DEC, SOURCE_TABLES, SOURCE_TOPICS, TABLES_BY_NAME, SourceTable
 
 
 def _union_columns():
@@ -60,6 +60,18 @@ def _by_table(values: dict[str, F.Column]) -> F.Column:
     return expr
 
 
+def is_json_object(value: F.Column) -> F.Column:
+    """Whether a text is one JSON object and nothing else; parsers stop at its closing brace."""
+    # In a list before another element, text behind the object shows.
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(alone & F.ltrim(value).startswith("{"), F.lit(False))
+
+
+def exact_numbers(value: F.Column) -> F.Column:
+    """The record as a variant if it may hold a number with more digits than a double keeps, else NULL."""
+    return F.when(value.rlike(r"[0-9]{13}\."), F.try_parse_json(value))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Typed wide rows for deduplicated source records, with ``reason`` for those set aside.
 
@@ -68,10 +80,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     j = F.from_json("value", RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     parsed = (records.withColumn("table_name", F.substring_index("topic", ".", -1))
-              .withColumn("j", j))
+              .withColumn("j", j).withColumn("exact", exact_numbers(F.col("value"))))
     typed = []
     for name, col in UNION_COLUMNS.items():
-        value, _ = parse_wire_value(F.col("j").getField(name), col)
+        text = F.col("j").getField(name)
+        if col.kind in (DEC, COORD):   # from_json renders numbers by way of a double
+            text = F.coalesce(F.try_variant_get("exact", f"$.{name}", "string"), text)
+        value, _ = parse_wire_value(text, col)
         own = F.col("table_name").isin(*COLUMN_OWNERS[name])
         typed.append(F.when(own, value).cast(col.spark_type).alias(name))
     ts_ms = F.col("j.__source_ts_ms")
@@ -87,9 +102,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         raw = F.col("j").getField(name)
         bad = bad | (F.col("table_name").isin(*COLUMN_OWNERS[name]) & raw.isNotNull()
                      & F.col(name).isNull())
-    # The parser stops at the closing brace; counted as a list, text after it shows.
-    one_value = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
-    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | ~F.coalesce(one_value, F.lit(False))
+    not_json = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | ~is_json_object(F.col("value"))
     reason = F.when(not_json, F.lit("not_json")).when(bad, F.lit("bad_value"))
     row_id = _by_table({t.name: F.col(t.serial) for t in SOURCE_TABLES})
     bkey = _by_table({t.name: (F.col(t.change_key) if t.change_key else F.lit(None).cast("string"))
@@ -124,21 +137,19 @@ def table_changes(staged: DataFrame, table: SourceTable | str) -> DataFrame:
 def unwrap_envelopes(log: DataFrame) -> DataFrame:
     """Change records in envelope form to the flat form the decoder reads.
 
-    An envelope is ``{"before": {...}, "after": {...}, "op": "c", "source": {"ts_ms": n}}``.
-    The flat value is the row image plus ``__op``, ``__source_ts_ms`` and
-    ``__deleted``: the after-image, or for a delete the before-image with
-    ``__deleted`` "true". The row image is spliced as JSON text, so no schema
-    is needed; a value that is not an envelope passes through unchanged.
+    An envelope is ``{"before": {...}, "after": {...}, "op": "c", "source": {"ts_ms": n}}``. The row
+    is the after-image or, where that is missing or null, the before-image: then the row was deleted,
+    whatever ``op`` says. The flat value is that image plus ``__op``, ``__source_ts_ms`` and
+    ``__deleted``. Numbers keep all their digits. A value that is no envelope stays as it is.
     """
-    op = F.get_json_object("value", "$.op")
-    image = F.when(op == "d", F.get_json_object("value", "$.before")).otherwise(
-        F.get_json_object("value", "$.after"))
-    ts = F.get_json_object("value", "$.source.ts_ms")
-    body = F.regexp_replace(F.trim(image), r"\}$", "")
-    sep = F.when(body.rlike(r"^\{\s*$"), F.lit("")).otherwise(F.lit(","))
-    meta = F.concat(
-        sep, F.lit('"__op": "'), op, F.lit('", "__source_ts_ms": '), F.coalesce(ts, F.lit("null")),
-        F.lit(', "__deleted": "'), F.when(op == "d", F.lit("true")).otherwise(F.lit("false")),
-        F.lit('"}'))
-    flat = F.when(op.isNotNull() & image.isNotNull() & image.startswith("{"), F.concat(body, meta))
-    return log.withColumn("value", F.coalesce(flat, F.col("value")))
+    whole = F.when(is_json_object(F.col("value")), F.try_parse_json("value"))
+    part = lambda path: F.try_variant_get("_whole", path, "string")
+    read = log.withColumn("_whole", whole).withColumns({
+        "_after": part("$.after"), "_before": part("$.before"), "_op": part("$.op"), "_ts": part("$.source.ts_ms")})
+    image = F.coalesce("_after", "_before")
+    op = F.concat(F.lit('"'), F.regexp_replace("_op", r'(["\\])', r"\\$1"), F.lit('"'))
+    meta = F.concat(F.lit('"__op":'), F.coalesce(op, F.lit("null")), F.lit(',"__source_ts_ms":'), F.coalesce("_ts", F.lit("null")),
+                    F.when(F.col("_after").isNull(), ',"__deleted":"true"}').otherwise(',"__deleted":"false"}'))
+    opened = F.regexp_replace(image, r"\}$", "")
+    flat = F.when(image.startswith("{"), F.concat(opened, F.when(opened == "{", "").otherwise(","), meta))
+    return read.withColumn("value", F.coalesce(flat, F.col("value"))).select(*log.columns)

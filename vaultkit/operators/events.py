@@ -54,7 +54,8 @@ def snapshot_events(rows: DataFrame, table: SourceTable) -> DataFrame:
         F.lit(EXTRACT_TIME).cast("timestamp_ntz").alias("source_ts"),
         F.lit(-1).cast("bigint").alias("seq"),
         event_order(0, F.lit(0), F.col("line_no")).alias("ev_ord"),
-        F.lit(SNAPSHOT_CHUNK).cast("bigint").alias("ev_chunk"))
+        F.lit(SNAPSHOT_CHUNK).cast("bigint").alias("ev_chunk"),
+        F.lit(False).alias("deleted"))
 
 
 def logged_events(changes: DataFrame, table: SourceTable) -> DataFrame:
@@ -63,7 +64,7 @@ def logged_events(changes: DataFrame, table: SourceTable) -> DataFrame:
         *[c.name for c in table.columns], "op", "source_ts",
         F.col("offset").cast("bigint").alias("seq"),
         event_order(1, F.col("partition"), F.col("offset")).alias("ev_ord"),
-        arrival_chunk(F.col("partition"), F.col("ingested_at")).alias("ev_chunk"))
+        arrival_chunk(F.col("partition"), F.col("ingested_at")).alias("ev_chunk"), "deleted")
 
 
 def entity_events(snapshot_rows: DataFrame | None, changes: DataFrame | None,

@@ -124,3 +124,25 @@ def neighbours(df: DataFrame, keys, prev_cols=(), next_cols=(), ord_col="ev_ord"
             *[f"_n_{c}" for c in next_cols], *[f"_cp_{c}" for c in prev_cols],
             *[f"_cn_{c}" for c in next_cols]]
     return out.drop(*drop)
+
+
+def last_before(asked: DataFrame, history: DataFrame, key: str, at: str, value: str, order=(), slice_by="DAY") -> DataFrame:
+    """Each asked row with the last ``value`` of its key's history up to its time ``at`` (that time included).
+
+    ``history`` has the same key and time columns; ``order`` breaks its ties. NULL where the key has no
+    history by then. Rows of a key are split by calendar slices, and only the last value of each
+    slice crosses over, so neither a hot key's questions nor its history meet in one task.
+    """
+    rows = asked.select(key, at, F.lit(1).alias("_asks"), F.struct(*asked.columns).alias("_row"))
+    told = history.select(key, at, F.lit(0).alias("_asks"), F.struct(F.col(value).alias("v")).alias("_v"),
+                          *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    both = rows.unionByName(told, allowMissingColumns=True).withColumn("_slice", F.date_trunc(slice_by, F.col(at)))
+    ties = [f"_o{i}" for i in range(len(order))]
+    w = (Window.partitionBy(key, "_slice").orderBy(at, "_asks", *ties)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(key, "_slice").agg(F.max_by("_v", F.when(F.col("_asks") == 0, F.struct(at, *ties))).alias("_last"))
+               .select(key, "_slice", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")))
+    here = both.withColumn("_here", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_asks") == 1)
+    return (here.join(carried, [key, "_slice"], "left")
+            .select("_row.*", F.coalesce("_here", "_carried")["v"].alias(value)))

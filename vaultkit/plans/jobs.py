@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vaultkit.model import (EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NAME, USERS,
                             VAULT_TABLES, SatelliteSpec)
 from vaultkit.operators import changes as ch
-from vaultkit.operators import cohorts, dashboards, integrity
+from vaultkit.operators import cohorts, dashboards, integrity, lookback
 from vaultkit.operators.events import entity_events, snapshot_event_rows
 from vaultkit.operators.ingest import conform_extract, ingest, key_violations, reject_rows
 from vaultkit.operators.mirror import mirror_table
@@ -342,6 +342,46 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# ------------------------------------------------------------ stored history
+
+def vault_as_of(spark: SparkSession, data_dir: str, time: str = "2024-12-01 00:00:00") -> DataFrame:
+    """The version of every satellite valid at a time; each is also a view, ``<satellite>_as_of``, with all attributes."""
+    wh = warehouse(spark, data_dir)
+    tables = {n: wh.vault_table(n) for n in VAULT_TABLES}
+    for s in SATELLITES:
+        lookback.valid_at(tables[s.name].select(*satellite_columns(s)), time).createOrReplaceTempView(f"{s.name}_as_of")
+    return lookback.vault_as_of(tables, time)
+
+
+def sales_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid per product against the list price at the time of sale."""
+    wh = warehouse(spark, data_dir)
+    return lookback.sales_vs_list_price(wh.vault_table("sat_order_item_details"), wh.vault_table("sat_product_details"))
+
+
+def keys_gone_at_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business keys that the vault holds as current though no source row carries them any more."""
+    wh, out = warehouse(spark, data_dir), None
+    for hub in HUBS:
+        t = TABLES_BY_NAME[hub.source]
+        changes = ch.table_changes(wh.staged_changes(), t)
+        events = entity_events(wh.source_rows(t), changes, t, include_deletes=True)
+        part = lookback.keys_gone_at_source(wh.vault_table(hub.name), events, wh.current(
+            next(s.name for s in SATELLITES if s.source == hub.source)), hub)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def shipment_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment's status changes in order, with the time spent in each status."""
+    return lookback.shipment_status_timeline(ch.table_changes(warehouse(spark, data_dir, "changes").staged_changes(), "shipment_status_history"))
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that reach each status per day."""
+    return lookback.order_status_funnel(ch.table_changes(warehouse(spark, data_dir, "changes").staged_changes(), "order_status_history"))
+
+
 # ---------------------------------------------------------------- reports
 
 def _orders(spark, data_dir):

@@ -38,10 +38,14 @@ def csv_scan(spark: SparkSession, path: str, table: SourceTable, multiline: bool
     all files of the path and rises with file name and line, so that 'first line
     wins' holds between files too. It is taken before any shuffle: the number of
     the file split, then the row in it. Multi-line records are opt-in because
-    they stop splitting.
+    they stop splitting. Files that have a ``line_no`` column keep it.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("mode", "PERMISSIVE").csv(path))
+    if "line_no" in raw.columns:
+        return raw.select(F.col("line_no").try_cast("bigint").alias("line_no"), *[
+            F.col(c.name).cast("string") if c.name in raw.columns else F.lit(None).cast("string").alias(c.name) for c in table.columns])
     picked = raw.select(
         *[F.col(c.name).cast("string") if c.name in raw.columns
           else F.lit(None).cast("string").alias(c.name) for c in table.columns],
