@@ -184,7 +184,9 @@ def _confirmed(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
     sizes = members.groupBy("cluster").count().select("cluster", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, "cluster")
 
-    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(members, "doc_id"))
+    # The filter wants keys that are spread evenly, which ids and row numbers are not.
+    spread = F.xxhash64("doc_id").alias("spread")
+    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(members.select(spread), "spread"))
 
     def sets(batches):
         for batch in batches:
@@ -195,7 +197,7 @@ def _confirmed(docs: DataFrame, members: DataFrame, width: int, percent: int) ->
                                                  names=["key", "shingles"])
 
     # Sets go out only of documents that can be members; copies of one set are dropped where the blocks are compared.
-    full = docs.mapInArrow(sets, "key long, shingles binary").join(members.select("key", "cluster", "blocks"), "key")
+    full = docs.select(spread, "text").mapInArrow(sets, "key long, shingles binary").join(members.select("key", "cluster", "blocks"), "key")
     # Each pair of blocks of a cluster is a group of at most about 2 * BLOCK sets.
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (full.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

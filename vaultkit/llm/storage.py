@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultkit.session import new_work_root
 
 
+_watched: list[list[str]] = []
+
+
+@contextmanager
+def work_tables() -> Iterator[list[str]]:
+    """The folders that `settled` writes meanwhile."""
+    made: list[str] = []
+    _watched.append(made)
+    try:
+        yield made
+    finally:
+        _watched.remove(made)
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete work tables of this run, as `work_tables` listed them, once nothing reads them any more."""
+    while made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def settled(df: DataFrame, label: str, *by: str) -> DataFrame:
     """The same rows, written once to the shared work folder (in folders by the columns `by`) and read from there.
 
     Cuts the lineage with files that outlive executors, and fixes whatever depends on how rows were dealt.
     """
     path = new_work_root(df.sparkSession, label)
+    for made in _watched:
+        made.append(path)
     df.write.partitionBy(*by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if by else stored

@@ -78,7 +78,9 @@ def fit(sets: list[np.ndarray], labels: np.ndarray, batch: int = 256, rate: floa
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = float(np.log(share / (1 - share)))
     weights, vectors = np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, FACTORS), np.float32)
-    counts = np.bincount(_rows(sets)[1], minlength=BUCKETS)
+    counts = np.zeros(BUCKETS, np.int64)
+    for terms in sets:  # distinct in each set
+        counts[terms] += 1
     known = np.flatnonzero(counts >= LEAST_DOCUMENTS)
     if not 0 < labels.sum() < len(labels) or not len(known):
         return Machine(bias, weights, vectors)
