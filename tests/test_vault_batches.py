@@ -68,6 +68,7 @@ def test_split_batches_and_replay_match_full_build(spark, folder):
     wh.apply_batch(0, wh.stage_changes(log.filter(first), 0), with_snapshot=True)
     wh.apply_batch(1, wh.stage_changes(log.filter(~first), 1), with_snapshot=False)
     assert _sat(wh) == full
+    assert [tuple(r)[2:4] for r in wh.quarantined_changes().collect()] == [(30, "not_json")]
     wh.apply_batch(2, wh.stage_changes(log, 2), with_snapshot=False)      # the whole log again
     assert _sat(wh) == full
     wh.apply_batch(1, wh.staged_changes(), with_snapshot=False)          # a retried batch id

@@ -109,8 +109,8 @@ class Warehouse:
 
     def quarantined_changes(self) -> DataFrame:
         """Change records that could not be decoded; one that came in several batches appears once."""
-        return (self.spark.read.schema("topic string, partition int, offset long, reason string, value string")
-                .parquet(f"{self.root}/quarantine/changes").distinct())
+        stored = self.spark.read.schema("topic string, partition int, offset long, reason string, value string")
+        return stored.parquet(f"{self.root}/quarantine/changes").drop("batch_id").distinct()
 
     def _read_staged(self, path: str) -> DataFrame:
         schema = getattr(self, "_staged_schema", None)
