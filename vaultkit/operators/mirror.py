@@ -16,9 +16,19 @@ from vaultkit.model import SourceTable
 from vaultkit.operators.events import entity_events
 
 
-def mirror_table(rows: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
+def last_events(rows: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
+    """The last event of every serial id, deletes included."""
     sid = table.serial
     events = entity_events(rows, changes, table, include_deletes=True).filter(F.col(sid).isNotNull())
     last = events.groupBy(sid).agg(F.max("ev_ord").alias("ev_ord"))
-    final = events.join(last, [sid, "ev_ord"], "left_semi")
-    return final.filter(F.col("op") != "d").select(*[c.name for c in table.columns])
+    return events.join(last, [sid, "ev_ord"], "left_semi")
+
+
+def mirror_table(rows: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
+    return last_events(rows, changes, table).filter(F.col("op") != "d").select(*[c.name for c in table.columns])
+
+
+def rows_left_at_source(rows: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
+    """The source table at the end of the log; a row is also gone if its last event is flagged as deleted."""
+    gone = (F.col("op") == "d") | F.coalesce("deleted", F.lit(False))
+    return last_events(rows, changes, table).filter(~gone).select(*[c.name for c in table.columns])

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from vaultkit.model import (EXTRACT_TABLES, HUBS, LINKS, SATELLITES, TABLES_BY_NAME, USERS,
                             VAULT_TABLES, SatelliteSpec)
 from vaultkit.operators import changes as ch
-from vaultkit.operators import cohorts, dashboards, integrity, lookback
+from vaultkit.operators import cohorts, dashboards, drift, integrity, lookback, order_reports
 from vaultkit.operators.events import entity_events, snapshot_event_rows
 from vaultkit.operators.ingest import conform_extract, ingest, key_violations, reject_rows
-from vaultkit.operators.mirror import mirror_table
+from vaultkit.operators.mirror import mirror_table, rows_left_at_source
 from vaultkit.operators.vault import satellite_columns, satellite_events
-from vaultkit.plans import refresh
+from vaultkit.plans import erasure, refresh
 from vaultkit.plans.store import upsert_by_key
 from vaultkit.plans.warehouse import Warehouse
 from vaultkit.session import apply_conf, new_work_root
@@ -382,8 +382,50 @@ def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback.order_status_funnel(ch.table_changes(warehouse(spark, data_dir, "changes").staged_changes(), "order_status_history"))
 
 
+def erase_users(spark: SparkSession, data_dir: str, status: str = "inactive") -> DataFrame:
+    """Build a vault and erase the personal data of all users with a status; what was in scope for each."""
+    wh = Warehouse(spark, new_work_root(spark, "erasure"))
+    wh.build(data_dir)
+    users = wh.current("sat_user_details").filter(F.col("status") == status)
+    return erasure.erase_users(wh, users.select(F.col("hub_user_bk").alias("user_external_id")))
+
+
 # ---------------------------------------------------------------- reports
 
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order mart over order and logistics services; stored by order date."""
+    wh, mart = warehouse(spark, data_dir), "order_fulfilment"
+    rows = order_reports.order_fulfilment(wh.current("sat_order_details"), wh.current("sat_shipment_details"))
+    if wh.marts.built_with(mart) != wh.last_batch():
+        wh.marts.publish(mart, wh.marts.write(mart, rows, "order_date", "order_external_id"), wh.last_batch())
+    return wh.marts.read(mart, rows.schema, "order_date")
+
+
+def warehouse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments and volume waiting for dispatch, by warehouse and day."""
+    wh = warehouse(spark, data_dir)
+    return order_reports.warehouse_backlog(wh.current("sat_shipment_details"), wh.vault_table("lnk_shipment_warehouse"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten others most often bought in the same orders."""
+    return order_reports.bought_together(warehouse(spark, data_dir).current("sat_order_item_details"))
+
+
+def reconcile_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates and products on which the purchase mart and the source tables differ."""
+    wh = warehouse(spark, data_dir)
+    left = {t: rows_left_at_source(wh.source_rows(t), ch.table_changes(wh.staged_changes(), t), TABLES_BY_NAME[t])
+            for t in ("orders", "order_items")}
+    return order_reports.reconcile_purchases(purchase_analytics(spark, data_dir), left["orders"], left["order_items"])
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the change topics that appear, vanish or change their JSON type."""
+    apply_conf(spark)
+    return drift.schema_drift(read_change_log(spark, data_dir))
+
+
 def _orders(spark, data_dir):
     return warehouse(spark, data_dir, "source").source_rows("orders")
 

@@ -37,10 +37,13 @@ class MartStore:
         """The last vault batch that the mart takes account of, or None before its first build."""
         return self._log(mart).agg(F.max_by("batch_id", "version")).first()[0]
 
-    def write(self, mart: str, rows: DataFrame, date_column: str) -> str:
-        """Write rows to a new folder, ordered by date so that readers of few dates skip most of it."""
+    def write(self, mart: str, rows: DataFrame, date_column: str, *then: str) -> str:
+        """Write rows to a new folder, ordered by date so that readers of few dates skip most of it.
+
+        Further columns to order by let a date with very many rows spread over several tasks.
+        """
         folder = uuid.uuid4().hex
-        rows.repartitionByRange(date_column).sortWithinPartitions(date_column).write.parquet(f"{self.root}/{mart}/{folder}")
+        rows.repartitionByRange(date_column, *then).sortWithinPartitions(date_column, *then).write.parquet(f"{self.root}/{mart}/{folder}")
         return folder
 
     def publish(self, mart: str, folder: str | None, batch_id: int | None, days: list | None = None) -> None:

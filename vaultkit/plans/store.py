@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -76,6 +77,7 @@ class VaultStore:
         self.generation = 0
         self._additions: dict[str, list[Addition]] = {}
         self._pending: list[tuple] = []
+        self._written: dict[str, list[str]] = {}   # folders that this object made, by table
         self._open()
 
     # ------------------------------------------------------------------- log
@@ -130,6 +132,7 @@ class VaultStore:
     def _write(self, tbl: str, rows: DataFrame) -> str:
         """Write rows to a new folder of the table, in parts of a size that Spark chooses."""
         folder = uuid.uuid4().hex
+        self._written.setdefault(tbl, []).append(folder)
         writer = rows.hint("rebalance")
         if isinstance(SPECS_BY_NAME[tbl], SatelliteSpec):
             state = (F.when(F.col("is_current") == 1, "current").when(F.col("is_current") == 0, "closed")
@@ -219,6 +222,27 @@ class VaultStore:
         self._additions, self.generation = {}, self.generation + 1
         self.commit()
 
+    def rewrite(self, changes: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Replace all stored rows of some tables, at once, and delete the folders that held them.
+
+        Each function takes a table's merged rows with their internal columns. Only folders that this
+        object wrote are deleted; others that still hold old rows are named in a warning.
+        """
+        old = {t: self._folders(t) for t in changes if self._folders(t)}
+        new = dict(zip(old, in_parallel(lambda t: self._write(t, changes[t](self.merged(t).drop("state"))), old)))
+        kept = [(t, *a, self.generation + 1) for t, had in self._additions.items() if t not in new for a in had]
+        self._pending = kept + [(t, self.last_batch(t), folder, self.generation + 1) for t, folder in new.items()]
+        self._additions, self.generation = {}, self.generation + 1
+        self.commit()
+        for t, folder in new.items():
+            own = [f for f in self._written[t] if f != folder]
+            for f in own:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t}/load={f}")
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written[t] = [folder]
+            if left := set(old[t]) - set(own):
+                log.warning("%s: old rows remain in load=%s", t, ", load=".join(sorted(left)))
+
 
 # ----------------------------------------------------------------- mart writes
 

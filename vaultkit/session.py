@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     # derived columns) and adds nothing here: every join key that can be NULL is
     # filtered explicitly before its join.
     "spark.sql.constraintPropagation.enabled": "false",
+    # A name that comes twice in a change record has its last value, as in other JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
