@@ -71,6 +71,18 @@ def test_shards_are_even_and_keep_copies_together(spark, documents, odd_rows):
     assert len({r.shard for r in rows if r.text_crc32 == copies}) <= 2
 
 
+def test_links_turned_down_by_a_full_shard_move_on(spark, monkeypatch):
+    # All small links ask together, so a shard with room for some of them admits none.
+    monkeypatch.setattr(sharding, "PARTS", 1)
+    links = {"large": 90, **{f"pair {i}": 2 for i in range(40)}}
+    nodes = [(n, link) for n, link in enumerate(link for link, size in links.items() for _ in range(size))]
+    homes = sharding.propagate(spark.createDataFrame(nodes, "node long, link string"), [100, 100]).collect()
+    filled = Counter()
+    for link, shard in homes:
+        filled[shard] += links[link]
+    assert sorted(link for link, _ in homes) == sorted(links) and max(filled.values()) <= 100
+
+
 def test_groups_larger_than_a_shard_leave_others_whole(spark, documents):
     # Made-up texts: two groups that need several shards each, one that nearly fills a shard, and pairs.
     texts = ["large"] * 900 + ["larger"] * 1100 + ["medium"] * 240 + [f"pair {i // 2}" for i in range(2000)] + [f"single {i}" for i in range(760)]

@@ -3,8 +3,8 @@
 Documents that share a link key are neighbours. Every linked document starts with
 the label of a shard picked by hash, and every link names the shard that most of its
 documents have as label. A shard admits links as a whole, the largest first, and only as many as
-its quota has room for. In the next round, a link that found its shard full names
-another one that has room for all its documents. Rounds end when no link that waits fits into any shard.
+its quota has room for. In the next round, each link that was turned down names
+any shard that has room for all its documents. Rounds end when no link that waits fits into any shard.
 
 Last, documents without links fill up the shards, together with those whose link is larger than
 a shard or fits into none as a whole, so that the counts are exact. Only such links are cut.
@@ -47,8 +47,10 @@ def propagate(links: DataFrame, quota: list[int]) -> DataFrame:
         other = F.get("fits", F.pmod(F.xxhash64("link", turn), F.greatest(F.size("fits"), F.lit(1))).cast("int"))
         # Large links come first, as small ones find room more easily.
         part = F.pmod(F.xxhash64("link", turn, F.lit("part")), F.lit(PARTS)) - F.floor(F.log2("members")) * PARTS
+        # A link keeps its own shard in the first round only: one that too many ask for would turn them down for ever.
+        named = other if homes else F.when(F.array_contains("fits", F.col("named")), F.col("named")).otherwise(other)
         asked = settled(waiting.withColumn("fits", fits).filter(F.size("fits") > 0)
-                        .select("link", "members", F.when(F.array_contains("fits", F.col("named")), F.col("named")).otherwise(other).alias("named"),
+                        .select("link", "members", named.alias("named"),
                                 part.alias("part")), "shard-wishes")
         # One row for each part of a shard's links.
         before = Window.partitionBy("named").orderBy("part")
