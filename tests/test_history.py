@@ -6,7 +6,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vaultkit.operators.history import type2_versions
+from vaultkit.operators.history import by_traffic, change_points, type2_versions, version_intervals
 
 SCHEMA = "k string, ev_ord decimal(38,0), ev_chunk bigint, hash_diff string, source_ts timestamp_ntz"
 T0 = dt.datetime(2024, 10, 1)
@@ -65,6 +65,25 @@ def test_matches_brute_force_for_any_slicing(spark, raw, width):
     assert run(spark, events) == brute_force(events)
 
 
+def _both(rows, sliced):
+    return version_intervals(change_points(rows, ["k"], sliced=sliced), ["k"], sliced=sliced)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot", "hot", "hot"]), st.sampled_from("XYZ"), st.integers(0, 50)),
+                min_size=1, max_size=60), st.integers(0, 12))
+def test_busy_and_usual_keys_have_one_history(spark, raw, limit):
+    events = [(k, i + 1, (i + 1) // 3, h, T0 + dt.timedelta(hours=hours)) for i, (k, h, hours) in enumerate(raw)]
+    df = spark.createDataFrame([(k, Decimal(o), c, h, t) for k, o, c, h, t in events], SCHEMA)
+    got = by_traffic(df, ["k"], _both, limit).select("k", "ev_ord", "load_dts", "load_end_dts", "is_current").collect()
+    assert sorted((r[0], int(r[1]), *r[2:]) for r in got) == brute_force(events)
+
+
+def test_events_of_usual_keys_move_once(spark):
+    plan = _both(spark.createDataFrame([], SCHEMA), False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "hot"]), st.sampled_from("XYZ")), min_size=1,
                 max_size=40), st.integers(1, 4))
