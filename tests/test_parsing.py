@@ -32,6 +32,15 @@ def test_wire_decimals(spark):
     assert [g[1] for g in got] == [None] * 7 + ["bad_value", "bad_value", None]
 
 
+def test_wire_decimals_of_any_width(spark):
+    numbers = [s * n for s in (1, -1) for n in (1, 127, 128, 255, 32768, 2 ** 39, 2 ** 47 - 1, 2 ** 47, 2 ** 50)] + [-2 ** 47 - 1]
+    wire = lambda n, size: '{"scale":2,"value":"%s"}' % base64.b64encode(n.to_bytes(size, "big", signed=True)).decode()
+    sizes = lambda n: [s for s in range(1, 17) if -(1 << 8 * s - 1) <= n < 1 << 8 * s - 1]
+    cases = [(n, wire(n, s)) for n in numbers for s in sizes(n)]
+    assert [g[0] for g in _wire(spark, "dec", [w for _, w in cases])] == [Decimal(n).scaleb(-2) for n, _ in cases]
+    assert _wire(spark, "dec", ['{"scale":2,"value":"%s"}' % base64.b64encode(bytes(17)).decode()]) == [(None, "bad_value")]
+
+
 def test_wire_dates_and_times(spark):
     got = _wire(spark, "date", ["19723", "2024-01-01", "2024-02-30", None])
     assert got == [(dt.date(2024, 1, 1), None), (dt.date(2024, 1, 1), None), (None, "bad_value"),
