@@ -17,6 +17,7 @@ def _rows(wh, table):
 def test_one_vault_table_needs_only_its_source_table(spark):
     folder = write_minidata(tempfile.mkdtemp(prefix="vk-jobs-"))
     assert jobs.hub_user(spark, folder).count() > 0
+    assert jobs.sat_user_details(spark, folder).filter("is_current = 1").count() > 0
     wh = jobs.warehouse(spark, folder, tables={"users"})
     root = wh.root.removeprefix("file:")
     assert os.listdir(f"{root}/source") == ["users"]
